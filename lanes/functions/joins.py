@@ -1,0 +1,25 @@
+"""Joining a per-key aggregate back onto a large table.
+
+A per-key aggregate (route medians, usual bookings per city, ...) is usually tiny, but
+its size follows the number of keys in the data, which no promise bounds.  The
+aggregate is persisted, its rows counted, and it is broadcast only when the count is
+within ``max_rows``; beyond that the join stays a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest per-key aggregate shipped to every executor (rows); a few tens of MB at most.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def join_aggregate(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
+                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``small`` (a per-key aggregate) onto ``big``, broadcasting it only behind a size check."""
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if rows <= max_rows else small
+    return big.join(side, on, how)
