@@ -13,13 +13,16 @@ from lanes.operators.summary import explode_dimensions, summarize_dimensions
 
 SOURCE_GODOWN = ["Booked", "At Source Godown"]
 DEST_GODOWN = ["At Destination", "Out for Delivery"]
-SRC_DST = {"Source": F.col("source"), "Destination": F.col("destination")}
+
+
+def src_dst() -> dict:
+    return {"Source": F.col("source"), "Destination": F.col("destination")}
 
 
 def daily_booking(cons: DataFrame, asof: dt.datetime) -> DataFrame:
     """Today's bookings by source and by destination: count, tonnes, freight."""
     today = cons.filter(F.to_date("booking_dt") == date_lit(asof.date()))
-    agg = explode_dimensions(today, SRC_DST).groupBy("dimension", "value").agg(
+    agg = explode_dimensions(today, src_dst()).groupBy("dimension", "value").agg(
         F.count(F.lit(1)).alias("lrs"), F.sum("weight_kg").alias("_w"), F.sum("freight_amount").alias("_f"))
     return agg.select("dimension", "value", "lrs", rnd(F.col("_w") / F.lit(1000.0)).alias("weight_t"),
                       rnd(F.col("_f")).alias("freight"))
@@ -36,12 +39,12 @@ def lag_lead(prepared: DataFrame, asof: dt.datetime, window_days: int = 7, histo
     today = asof.date()
     d = F.col("booking_date")
     recent = prepared.filter(d > date_lit(today - dt.timedelta(days=window_days)))
-    s = summarize_dimensions(recent, SRC_DST).select("dimension", "value", "volume", "target_pct", "actual_pct",
+    s = summarize_dimensions(recent, src_dst()).select("dimension", "value", "volume", "target_pct", "actual_pct",
                                                      "variation_pct", "delay_pct")
     hist_cond = (d >= date_lit(today - dt.timedelta(days=history_days))) & (d < date_lit(today)) & \
                 (F.weekday(d) == F.lit(today.weekday()))
     span = prepared.filter(d >= date_lit(today - dt.timedelta(days=history_days)))
-    counts = explode_dimensions(span, SRC_DST).groupBy("dimension", "value").agg(
+    counts = explode_dimensions(span, src_dst()).groupBy("dimension", "value").agg(
         count_if(hist_cond).alias("_hist"), count_if(d == date_lit(today)).alias("bookings_today"))
     n_dates = span.filter(hist_cond).agg(F.count_distinct("booking_date")).scalar()
     usual = rnd(F.col("_hist") / F.greatest(n_dates, F.lit(1)).cast("double"), 1)

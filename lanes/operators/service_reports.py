@@ -14,12 +14,15 @@ from lanes.functions.topk import dense_rank_values, most_frequent
 from lanes.operators.enrich import actual_days_col, route_col
 from lanes.operators.summary import SUMMARY_COLUMNS, explode_dimensions, summarize, summarize_dimensions
 
-PLACE_DIMENSIONS = {"Source": F.col("source"), "Destination": F.col("destination"), "Via": F.col("via")}
+
+
+def place_dimensions() -> dict:
+    return {"Source": F.col("source"), "Destination": F.col("destination"), "Via": F.col("via")}
 
 
 def service_by_place(prepared: DataFrame) -> DataFrame:
     """Summary by source, by destination and by via, in one scan."""
-    return summarize_dimensions(prepared, PLACE_DIMENSIONS)
+    return summarize_dimensions(prepared, place_dimensions())
 
 
 def service_by_route(prepared: DataFrame) -> DataFrame:
