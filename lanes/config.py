@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,7 +49,8 @@ DEFAULT_RULES = Rules()
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables: ``spark.lanes.workDir``, else the checkpoint folder.
 
-    On a cluster both point at shared storage; nothing falls back to a machine-local folder.
+    On a cluster both point at shared storage and one of them must be set; only a
+    local-mode session without either gets a fresh temporary folder.
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
@@ -56,11 +58,14 @@ def work_dir(spark: SparkSession) -> str:
     ckpt = spark.conf.get("spark.checkpoint.dir", None)
     if not ckpt:
         ckpt = spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        raise RuntimeError(
-            f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a shared folder for written tables"
-        )
-    return ckpt.rstrip("/") + "/lanes"
+    if ckpt:
+        return ckpt.rstrip("/") + "/lanes"
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage: give it a fresh local folder.
+        local = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set(WORK_DIR_CONF, local)
+        return local
+    raise RuntimeError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a shared folder for written tables")
 
 
 def new_version_path(spark: SparkSession, table: str) -> str:
