@@ -9,7 +9,7 @@ the delay flag, hours and category.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanes.functions.num import count_if, rnd
@@ -98,17 +98,16 @@ def quality_report(raw: DataFrame) -> DataFrame:
     return long.filter(keep).orderBy("_o").drop("_o")
 
 
-def _dedupe_and_label(raw: DataFrame, observe) -> DataFrame:
+def dedupe_and_label(raw: DataFrame) -> DataFrame:
+    """Exact duplicates dropped, one row per shipment id, city and carrier labels canonical."""
     cols = raw.columns
-    raw = observe(raw, "raw", F.count(F.lit(1)).alias("rows"))
-    distinct = observe(raw.dropDuplicates(), "distinct_rows", F.count(F.lit(1)).alias("rows"))
+    distinct = raw.dropDuplicates()
     # One row per shipment id: earliest order date, then a content hash as a stable tie-break.
     # A min over structs is a partial aggregate, so many copies of one id never meet in one buffer.
     picked = distinct.groupBy("shipment_id").agg(F.min(F.struct(
         F.col("order_date").alias("_od"), F.xxhash64(*cols).alias("_h"), *[F.col(c) for c in cols if c != "shipment_id"]
     )).alias("_r"))
     one_per_id = picked.select(*[F.col("shipment_id") if c == "shipment_id" else F.col(f"_r.{c}").alias(c) for c in cols])
-    one_per_id = observe(one_per_id, "one_per_id", F.count(F.lit(1)).alias("rows"))
     return one_per_id.withColumns({
         "origin_city": _map_labels(F.col("origin_city"), CITY_ALIASES),
         "destination_city": _map_labels(F.col("destination_city"), CITY_ALIASES),
@@ -144,28 +143,17 @@ def fill_values(df: DataFrame) -> dict:
     return fills
 
 
-def clean(raw: DataFrame, observations: dict[str, Observation] | None = None) -> DataFrame:
-    """Cleaned shipments (lazy).  ``observations`` receive per-step counts when an action runs."""
-    obs = observations if observations is not None else {}
-    cols = raw.columns
-
-    def observe(df: DataFrame, name: str, *exprs: Column) -> DataFrame:
-        if name in obs:
-            return df.observe(obs[name], *exprs)
-        return df
+def _in_range() -> dict:
+    return {c: F.when(F.col(c).between(lo, hi), F.col(c)) for c, (lo, hi) in BOUNDS.items()}
 
-    in_range = {c: F.when(F.col(c).between(lo, hi), F.col(c)) for c, (lo, hi) in BOUNDS.items()}
-    fills = fill_values(_dedupe_and_label(raw, lambda df, *_: df).withColumns(in_range))
 
-    labelled = observe(_dedupe_and_label(raw, observe), "outliers_nulled",
-                       *[count_if(F.col(c).isNotNull() & ~F.col(c).between(lo, hi)).alias(c)
-                         for c, (lo, hi) in BOUNDS.items()])
-    bounded = observe(labelled.withColumns(in_range), "imputed",
-                      *[count_if(F.col(c).isNull()).alias(c) for c in MEDIAN_IMPUTED + MODE_IMPUTED])
+def clean(raw: DataFrame) -> DataFrame:
+    """Cleaned shipments (lazy, apart from the one small job computing the fill values)."""
+    cols = raw.columns
+    bounded = dedupe_and_label(raw).withColumns(_in_range())
+    fills = fill_values(bounded)
     imputed = bounded.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fills.items()})
     dated = imputed.filter(F.col("order_date").isNotNull() & F.col("expected_delivery_date").isNotNull())
-    dated = observe(dated, "dates_present", F.count(F.lit(1)).alias("rows"),
-                    count_if(F.col("actual_delivery_date").isNull()).alias("delivery_repaired"))
 
     hours = F.col(COMPONENT_HOURS[0])
     for c in COMPONENT_HOURS[1:]:
@@ -177,24 +165,39 @@ def clean(raw: DataFrame, observations: dict[str, Observation] | None = None) ->
         "delay_flag": F.when(F.col("_raw") > 0, F.lit(1)).otherwise(F.lit(0)),
         "delay_hours": F.when(F.col("_raw").isNotNull(), rnd(F.greatest(F.lit(0.0), F.col("_raw")), 2)),
     }).withColumn("delay_category", F.when(F.col("delay_flag") == 0, F.lit(ON_TIME)).otherwise(F.col("delay_category")))
-    out = out.select(*cols)
-    return observe(out, "clean", F.count(F.lit(1)).alias("rows"), F.sum("delay_flag").alias("delayed"))
-
-
-def cleaning_report(observations: dict[str, Observation]) -> list[tuple[str, str, int]]:
-    """(step, measure, count) rows from the observations of a completed cleaning run."""
-    get = {k: o.get for k, o in observations.items()}
-    raw_rows = get["raw"]["rows"]
-    rows = [("load", "records_before", raw_rows)]
-    rows.append(("drop_exact_duplicates", "rows_removed", raw_rows - get["distinct_rows"]["rows"]))
-    rows.append(("keep_one_per_shipment_id", "rows_removed", get["distinct_rows"]["rows"] - get["one_per_id"]["rows"]))
-    for c, n in get["outliers_nulled"].items():
-        rows.append(("null_out_of_range", c, n))
-    for c, n in get["imputed"].items():
-        rows.append(("impute_missing", c, n))
-    rows.append(("drop_missing_dates", "rows_removed", get["one_per_id"]["rows"] - get["dates_present"]["rows"]))
-    rows.append(("repair_delivery_date", "rows_changed", get["dates_present"]["delivery_repaired"]))
-    rows.append(("recompute_delay", "delayed_rows", get["clean"]["delayed"]))
-    rows.append(("done", "records_after", get["clean"]["rows"]))
-    rows.append(("done", "records_removed", raw_rows - get["clean"]["rows"]))
-    return rows
+    return out.select(*cols)
+
+
+def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Rows removed or changed by each cleaning step, as (step, measure, count) rows.
+
+    One aggregate over the de-duplicated rows gives every per-step count; the raw,
+    distinct-row and cleaned totals are scalar subqueries.
+    """
+    labelled = dedupe_and_label(raw)
+    outliers = {c: F.col(c).isNotNull() & ~F.col(c).between(lo, hi) for c, (lo, hi) in BOUNDS.items()}
+    missing_after = {c: F.col(c).isNull() | outliers.get(c, F.lit(False)) for c in MEDIAN_IMPUTED + MODE_IMPUTED}
+    dated = F.col("order_date").isNotNull() & F.col("expected_delivery_date").isNotNull()
+    one = labelled.agg(
+        F.count(F.lit(1)).alias("one_per_id"),
+        *[count_if(cond).alias(f"out_{c}") for c, cond in outliers.items()],
+        *[count_if(cond).alias(f"imp_{c}") for c, cond in missing_after.items()],
+        count_if(dated).alias("dated"),
+        count_if(dated & F.col("actual_delivery_date").isNull()).alias("repaired"))
+    raw_rows = raw.agg(F.count(F.lit(1))).scalar()
+    distinct_rows = raw.dropDuplicates().agg(F.count(F.lit(1))).scalar()
+    after = cleaned.agg(F.count(F.lit(1))).scalar()
+    delayed = cleaned.agg(F.coalesce(F.sum("delay_flag"), F.lit(0))).scalar()
+    entries = [("load", "records_before", raw_rows),
+               ("drop_exact_duplicates", "rows_removed", raw_rows - distinct_rows),
+               ("keep_one_per_shipment_id", "rows_removed", distinct_rows - F.col("one_per_id"))]
+    entries += [("null_out_of_range", c, F.col(f"out_{c}")) for c in outliers]
+    entries += [("impute_missing", c, F.col(f"imp_{c}")) for c in missing_after]
+    entries += [("drop_missing_dates", "rows_removed", F.col("one_per_id") - F.col("dated")),
+                ("repair_delivery_date", "rows_changed", F.col("repaired")),
+                ("recompute_delay", "delayed_rows", delayed),
+                ("done", "records_after", after),
+                ("done", "records_removed", raw_rows - after)]
+    arr = F.array(*[F.struct(F.lit(a).alias("step"), F.lit(b).alias("measure"), v.cast("bigint").alias("count"),
+                             F.lit(i).alias("_o")) for i, (a, b, v) in enumerate(entries)])
+    return one.select(F.explode(arr).alias("r")).select("r.*").orderBy("_o").drop("_o")

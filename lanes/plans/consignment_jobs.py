@@ -135,7 +135,9 @@ def worst_places_with_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return suggest.suggestions(_points(spark, data_dir))
+    """The report scans its input four times, so the narrow input is written once and re-read."""
+    narrow = _points(spark, data_dir).select(*suggest.INPUT_COLUMNS)
+    return suggest.suggestions(store.write_and_read(spark, narrow, "suggestion_inputs"))
 
 
 # ---- service summaries ---------------------------------------------------------------

@@ -6,8 +6,7 @@ same plan (duplicates, labels, outliers, imputation, repaired dates, recomputed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, SparkSession
 
 from lanes.operators import shipment_analysis as sa
 from lanes.operators import shipment_clean as sc
@@ -30,20 +29,12 @@ def shipment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.quality_report(read_shipments(spark, data_dir))
 
 
-CLEANING_REPORT_SCHEMA = T.StructType([
-    T.StructField("step", T.StringType()), T.StructField("measure", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
 def shipment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean shipments, write the cleaned table and a cleaning report (per-step counts
-    observed while writing, no extra pass), and return the written cleaned table."""
-    steps = ["raw", "distinct_rows", "one_per_id", "outliers_nulled", "imputed", "dates_present", "clean"]
-    obs = {s: Observation(f"clean_{s}") for s in steps}
-    out = store.write_and_read(spark, sc.clean(read_shipments(spark, data_dir), obs), "shipments_clean")
-    report = spark.createDataFrame([(a, b, int(c)) for a, b, c in sc.cleaning_report(obs)], CLEANING_REPORT_SCHEMA)
-    store.write_version(spark, report.coalesce(1), "shipments_cleaning_report")
+    """Clean shipments, write the cleaned table and a cleaning report with the rows removed
+    or changed per step (records before, after and removed), and return the cleaned table."""
+    raw = read_shipments(spark, data_dir)
+    out = store.write_and_read(spark, sc.clean(raw), "shipments_clean")
+    store.write_version(spark, sc.cleaning_report(raw, out).coalesce(1), "shipments_cleaning_report")
     return out
 
 
