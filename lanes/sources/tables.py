@@ -106,18 +106,21 @@ def read_route_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_targets_checked(raw: DataFrame) -> DataFrame:
-    grouped = raw.dropDuplicates().groupBy("source", "destination").agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.first("target_days").alias("target_days"),
-        F.first("target_service_pct").alias("target_service_pct"),
-    )
+    """One row per route; the plan fails if a route carries two different targets.
+
+    A single aggregate: identical copies agree on min and max, conflicting rows do not.
+    """
+    grouped = raw.groupBy("source", "destination").agg(
+        F.min("target_days").alias("_d0"), F.max("target_days").alias("_d1"),
+        F.min("target_service_pct").alias("_p0"), F.max("target_service_pct").alias("_p1"))
+    conflict = ~(F.col("_d0").eqNullSafe(F.col("_d1")) & F.col("_p0").eqNullSafe(F.col("_p1")))
     return grouped.select(
         "source", "destination",
-        F.when(F.col("_versions") > 1,
+        F.when(conflict,
                F.raise_error(F.concat(F.lit("route_targets repeats route "), F.col("source"),
                                       F.lit(" -> "), F.col("destination"))).cast("int"))
-        .otherwise(F.col("target_days")).alias("target_days"),
-        "target_service_pct",
+        .otherwise(F.col("_d0")).alias("target_days"),
+        F.col("_p0").alias("target_service_pct"),
     )
 
 

@@ -157,3 +157,13 @@ def test_advice_codes(spark):
     got = {r.shipment_id: r.advice for r in shipment_advice(df).collect()}
     assert len(got["S1"]) >= 5 and got["S1"][0] == "HIGH_UTILISATION"
     assert got["S2"] == ["NONE"]
+
+
+def test_conflicting_route_targets_fail_and_copies_collapse(spark):
+    from lanes.sources.tables import route_targets_checked
+    schema = "source string, destination string, target_days int, target_service_pct double"
+    copies = spark.createDataFrame([("A", "B", 3, 90.0), ("A", "B", 3, 90.0)], schema)
+    assert [tuple(r) for r in route_targets_checked(copies).collect()] == [("A", "B", 3, 90.0)]
+    clash = spark.createDataFrame([("A", "B", 3, 90.0), ("A", "B", 4, 90.0)], schema)
+    with pytest.raises(Exception, match="repeats route"):
+        route_targets_checked(clash).collect()
