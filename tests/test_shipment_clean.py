@@ -68,3 +68,42 @@ def test_cleaned_has_no_duplicates_or_aliases(spark, sf001):
     assert not carriers & {"carrier a", "carrier-a", "Carrier-A", "carrier b", "carrier_b", "Carrier_B", "carrier c"}
     assert all(v == v.strip() for v in carriers)
     assert got["package_weight"].le(100).all() and got["distance_km"].le(6000).all()
+
+
+def _r(x, n=2):
+    return float(np.round(x, n)) if x is not None and not pd.isna(x) else None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_shipment_analytics_match_brute_force(spark, request, folder):
+    from lanes.operators import shipment_analysis as sa
+    data_dir = request.getfixturevalue(folder)
+    d = brute_clean(pd.read_parquet(f"{data_dir}/shipments.parquet"))
+    ships = sc.clean(read_shipments(spark, data_dir))
+
+    k = sa.kpis(ships).first()
+    late = d[d["delay_flag"] == 1]
+    assert k.total == len(d) and k.delayed == int(d["delay_flag"].sum())
+    assert k.delay_rate == _r(100 * d["delay_flag"].mean())
+    assert k.median_delay_hours == _r(late["delay_hours"].median())
+    assert k.avg_delivery_days == _r(d["actual_delivery_days"].mean())
+
+    causes = {r.delay_category: (r.shipments, r.total_delay_hours) for r in sa.delay_by_cause(ships).collect()}
+    exp = late.groupby("delay_category").agg(n=("delay_flag", "size"), h=("delay_hours", "sum"))
+    assert causes == {c: (int(r.n), _r(r.h, 1)) for c, r in exp.iterrows()}
+
+    routes = {(r.origin_city, r.destination_city): (r.shipments, r.delay_rate_pct, r.avg_delay_hours)
+              for r in sa.route_performance(ships).collect()}
+    exp = d.groupby(["origin_city", "destination_city"]).agg(
+        n=("delay_flag", "size"), rate=("delay_flag", "mean"), h=("delay_hours", "mean"))
+    assert set(routes) == set(exp.index)
+    for key, r in exp.iterrows():
+        n, rate, hours = routes[key]
+        assert n == int(r.n) and rate == _r(100 * r.rate)
+        # a mean summed in another order may round one unit apart at a .xx5 boundary
+        assert (hours is None and pd.isna(r.h)) or abs(hours - _r(r.h)) <= 0.0100001, key
+
+    carriers = {r.carrier: (r.shipments, r.delay_rate_pct, r.sufficient_sample)
+                for r in sa.carrier_performance(ships).collect()}
+    exp = d.groupby("carrier").agg(n=("delay_flag", "size"), rate=("delay_flag", "mean"))
+    assert carriers == {c: (int(r.n), _r(100 * r.rate), bool(r.n >= 200)) for c, r in exp.iterrows()}
