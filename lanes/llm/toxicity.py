@@ -55,7 +55,7 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80, smoothin
     """Fits the classifier; with labels of one kind or none, every text gets the smoothed share of toxic labels."""
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
     intercept, weights = float(np.log(prior / (1 - prior))), np.zeros(BUCKETS)
-    if toxic.min(initial=1) == toxic.max(initial=0):
+    if toxic.min(initial=1) >= toxic.max(initial=0):
         return ToxicityModel(weights.astype(np.float32), intercept)
     lengths = np.array([max(len(f), 1) for f in features])
     buckets = np.concatenate([f if len(f) else np.zeros(1, np.int32) for f in features])
