@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanes.llm.common import checkpointed
 
 
-def _place(turn: int, node: str) -> Column:
+def random_place(node: str, turn: int = 1) -> Column:
     """A node with its place in the random order of a round."""
     return F.struct(F.xxhash64(F.lit(turn), node).alias("at"), F.col(node).alias("to"))
 
@@ -18,21 +18,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round hooks every node to the neighbour that comes first in a random order and contracts the
     graph, which leaves a constant share of the nodes, so rounds grow with the logarithm of the longest
-    path. Links of a node to itself only make it known. Components are named by one of their nodes.
+    path. Links that all lead to the first node of a group are resolved in one round. Components are named
+    by one of their nodes.
     """
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    members = ends.select("node", F.col("node").alias("component"))
     links = checkpointed(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct())
+    members = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     turn = 0
     while not links.isEmpty():
         turn += 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hooks = both.groupBy("a").agg(F.min(_place(turn, "b")).alias("first"))
-        hooks = checkpointed(hooks.select(F.col("a").alias("old"), F.least("first", _place(turn, "a"))["to"].alias("new")))
-        members = checkpointed(
-            members.join(hooks, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
-        )
+        hooks = both.groupBy("a").agg(F.min(random_place("b", turn)).alias("first"))
+        hooks = checkpointed(hooks.select(F.col("a").alias("old"), F.least("first", random_place("a", turn))["to"].alias("new")))
+        members = members.join(hooks, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
         links = links.join(hooks.select(F.col("old").alias("a"), F.col("new").alias("a2")), "a")
         links = links.join(hooks.select(F.col("old").alias("b"), F.col("new").alias("b2")), "b")
         links = checkpointed(links.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).where("a != b").distinct())
-    return members
+    return checkpointed(members)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanes.llm.common import checkpointed, text_slices, written
-from lanes.llm.components import connected_components
+from lanes.llm.components import connected_components, random_place
 from lanes.llm.shingles import mix, ngrams, shingle_sets
 
 PERMUTATIONS = 128
@@ -111,7 +111,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the rows of `apart` and all other rows of their buckets, compared block by block.
+    """Components that are linked by a row of `apart` and any row of its bucket, compared block by block.
 
     Both have bucket, node and component. A bucket of any size is dealt out as a grid of blocks.
     """
@@ -137,16 +137,18 @@ def _links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, perc
         shingles = [np.frombuffer(s, np.uint64) for s in other.shingles]
         sizes = np.array([len(s) for s in shingles])
         merged, owner = np.concatenate([*shingles, np.zeros(0, np.uint64)]), np.repeat(np.arange(len(shingles)), sizes)
-        nodes, components, links = other.node.to_numpy(), other.component.to_numpy(), []
-        for node, component, own in zip(rest.node, rest.component, rest.shingles, strict=True):
+        order = np.argsort(merged)
+        merged, owner = merged[order], owner[order]
+        components, links = other.component.to_numpy(), []
+        for component, own in zip(rest.component, rest.shingles, strict=True):
             own = np.frombuffer(own, np.uint64)
-            at = np.minimum(np.searchsorted(own, merged), len(own) - 1)
-            both = np.bincount(owner[own[at] == merged], minlength=len(sizes))
+            first = np.searchsorted(merged, own)
+            counts = np.searchsorted(merged, own, side="right") - first
+            holders = owner[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+            both = np.bincount(holders, minlength=len(sizes))
             near = (100 * both >= percent * (sizes + len(own) - both)) & (components != component)
-            # One link to each component joins it; more would add nothing.
-            _, first = np.unique(components[near], return_index=True)
-            links += [(node, other_node) for other_node in nodes[near][first]]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            links += [(component, c) for c in np.unique(components[near])]
+        return pd.DataFrame(sorted(set(links)), columns=["a", "b"], dtype="int64")
 
     return dealt.groupBy("bucket", "x", "y").applyInPandas(compare, "a long, b long")
 
@@ -164,8 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "digest2")
     classes = written(classes.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "classes")
     rows = classes.select("node", F.explode("bands").alias("bucket"))
-    rank = F.struct(F.xxhash64("node").alias("at"), F.col("node").alias("head"))
-    shared = rows.groupBy("bucket").agg(F.min(rank)["head"].alias("head"), F.count("*").alias("n")).where("n > 1")
+    shared = rows.groupBy("bucket").agg(F.min(random_place("node"))["to"].alias("head"), F.count("*").alias("n")).where("n > 1")
     near = checkpointed(rows.join(shared.select("bucket", "head"), "bucket"))
     sets = written(_sets(docs, near.select("node").distinct(), words), "shingle_sets")
 
@@ -176,7 +177,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = checkpointed(placed.join(largest, "bucket"))
     more = _links_in_blocks(mixed.where("component != main"), mixed, sets, percent)
-    components = connected_components(links.unionByName(more))
+    # Every node of a bucket takes its component; links found later join whole components.
+    joined = connected_components(more)
+    components = near.select("node").distinct().join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    components = components.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+    components = components.select("node", F.coalesce("whole", "component").alias("component"))
 
     # A class of equal sets is a component of its own unless links reach it.
     classes = classes.select("digest", "digest2", "node").join(components, "node", "left")
