@@ -20,6 +20,7 @@ from lanes.llm.common import text_or_empty, text_slices
 
 SIZES = (3, 4, 5)  # characters of an n-gram, counted in UTF-8 bytes
 BUCKETS = 1 << 18
+LEAST_RATIO = 0.5  # log-count ratios nearer to 0 count as 0
 _LOWER = np.arange(256, dtype=np.uint32) + np.uint32(1)
 _LOWER[65:91] += np.uint32(32)
 
@@ -59,15 +60,20 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80, smoothin
         return ToxicityModel(weights.astype(np.float32), intercept)
     lengths = np.array([max(len(f), 1) for f in features])
     buckets = np.concatenate([f if len(f) else np.zeros(1, np.int32) for f in features])
-    starts, label = np.cumsum(lengths) - lengths, np.repeat(toxic, lengths)
+    label = np.repeat(toxic, lengths)
     counts = [np.bincount(buckets[label == kind], minlength=BUCKETS) + smoothing for kind in (0, 1)]
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     scale = 1 / np.sqrt(lengths)
+    # N-grams that stand in both kinds of text alike scale to nearly nothing, and they are the most.
+    telling = np.abs(ratio) >= LEAST_RATIO
+    ratio, kept = ratio * telling, telling[buckets]
+    row = np.repeat(np.arange(len(lengths)), lengths)[kept]
+    buckets = buckets[kept]
     moment, power = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, steps + 1):  # Adam on the mean log loss
-        sums = np.add.reduceat((weights * ratio)[buckets], starts) * scale + intercept
+        sums = np.bincount(row, (weights * ratio)[buckets], len(lengths)) * scale + intercept
         error = (1 / (1 + np.exp(-np.clip(sums, -500, 500))) - toxic) / len(toxic)
-        slope = np.bincount(buckets, np.repeat(error * scale, lengths), BUCKETS) * ratio + 1e-6 * weights
+        slope = np.bincount(buckets, (error * scale)[row], BUCKETS) * ratio + 1e-6 * weights
         slope = np.append(slope, error.sum())
         moment, power = 0.9 * moment + 0.1 * slope, 0.99 * power + 0.01 * slope**2
         move = 0.3 * 0.95 ** (step // 2) * (moment / (1 - 0.9**step)) / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)
