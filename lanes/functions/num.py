@@ -27,9 +27,14 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (zone-less timestamps), whatever the session's time zone."""
+    return (end - start).cast("interval second").cast("bigint")
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from ``start`` to ``end`` (zone-less timestamps), exact to the second."""
-    return F.timestamp_diff("SECOND", start, end) / F.lit(3600.0)
+    return seconds_between(start, end) / F.lit(3600.0)
 
 
 def first_argmax(values: list[Column], labels: list[str]) -> tuple[Column, Column]:

@@ -36,7 +36,8 @@ def compare_slices(prepared: DataFrame, current: tuple[Column, Column], previous
     tags = F.filter(F.array(F.when((t >= current[0]) & (t < current[1]), F.lit("current")),
                             F.when((t >= previous[0]) & (t < previous[1]), F.lit("previous"))),
                     lambda x: x.isNotNull())
-    tagged = src.withColumn("slice", F.explode(tags))
+    within = ((t >= current[0]) & (t < current[1])) | ((t >= previous[0]) & (t < previous[1]))
+    tagged = src.filter(within).withColumn("slice", F.explode(tags))
     s = summarize(tagged, ["slice"] + keys)
     folded = s.groupBy(*keys).agg(*[
         F.first(F.when(F.col("slice") == side, F.col(m)), ignorenulls=True).alias(f"{m}_{side}")

@@ -29,6 +29,17 @@ def service_by_route(prepared: DataFrame) -> DataFrame:
     return summarize(prepared, ["route", "source", "destination", "via"])
 
 
+def furthest_from_target(prepared: DataFrame, min_volume: int, top: int = 10) -> DataFrame:
+    """Per side, the ``top`` routes of enough volume with the lowest and the highest variation."""
+    routes = summarize(prepared, ["route"]).filter(F.col("volume") >= min_volume)
+    sides = []
+    for side, order in (("Below", F.col("variation_pct").asc()), ("Above", F.col("variation_pct").desc())):
+        # The limit leaves at most ``top`` rows to number in one task.
+        most = routes.orderBy(order, "route").limit(top).withColumn("side", F.lit(side))
+        sides.append(most.withColumn("rank", F.row_number().over(Window.partitionBy("side").orderBy(order, "route")).cast("int")))
+    return sides[0].unionByName(sides[1]).select("side", "rank", "route", "volume", "target_pct", "actual_pct", "variation_pct", "delay_pct")
+
+
 def status_counts(cons: DataFrame) -> DataFrame:
     return cons.groupBy("status").agg(F.count(F.lit(1)).alias("consignments"))
 
@@ -43,6 +54,9 @@ def sensitivity(cons: DataFrame, asof: dt.datetime, days: list[int], group: Colu
     counts = (cons.select(g.alias("group_name"), actual_days_col(asof).alias("actual_days"))
                   .filter(F.col("group_name").isNotNull())
                   .groupBy("group_name", "actual_days").agg(F.count(F.lit(1)).alias("n")))
+    if group is None:  # a network without consignments still has its row per target
+        none = cons.sparkSession.range(1).select(F.lit("All").alias("group_name"), F.lit(0).alias("actual_days"), F.lit(0).cast("bigint").alias("n"))
+        counts = counts.unionByName(none)
     per_target = counts.withColumn("target_days", F.explode(F.array(*[F.lit(int(d)) for d in days])))
     agg = per_target.groupBy("group_name", "target_days").agg(
         F.sum("n").alias("volume"),

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanes.functions.joins import join_aggregate
 from lanes.functions.num import count_if, rnd
 from lanes.functions.periods import week_ending_sunday
 from lanes.functions.topk import most_frequent
@@ -176,11 +175,14 @@ def delay_rate_by_condition(ships: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(ships: DataFrame) -> DataFrame:
-    """Pearson correlation of each ordered pair of the measures (pairwise complete rows)."""
+    """Pearson correlation of each ordered pair of the measures (pairwise complete rows); NULL for a constant one."""
     aggs = []
     for i, a in enumerate(CORRELATED):
         for b in CORRELATED[i:]:
-            aggs.append(F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}"))
+            x, y = F.col(a).cast("double"), F.col(b).cast("double")
+            both = x.isNotNull() & y.isNotNull()
+            spread = F.sqrt(F.var_pop(F.when(both, x)) * F.var_pop(F.when(both, y)))
+            aggs.append((F.covar_pop(x, y) / F.nullif(spread, F.lit(0.0))).alias(f"{a}__{b}"))
     one = ships.agg(*aggs)
     pairs = []
     for i, a in enumerate(CORRELATED):

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanes.config import DEFAULT_RULES, Rules
-from lanes.functions.joins import join_aggregate
-from lanes.functions.num import first_argmax, hours_between, rnd
+from lanes.functions.num import first_argmax, hours_between, rnd, seconds_between
 from lanes.operators.enrich import ntz
 
 # (stage number, name, start milestone, end milestone), in journey order.
@@ -43,7 +42,7 @@ def completed_seconds(k: int) -> Column:
     """Whole seconds of stage k when both its milestones are present, else NULL."""
     _, _, start, end = STAGES[k - 1]
     return F.when(F.col(start).isNotNull() & F.col(end).isNotNull(),
-                  F.timestamp_diff("SECOND", F.col(start), F.col(end)))
+                  seconds_between(F.col(start), F.col(end)))
 
 
 def route_stage_medians(cons: DataFrame) -> DataFrame:
@@ -64,6 +63,15 @@ def route_stage_medians(cons: DataFrame) -> DataFrame:
     return secs.groupBy("source", "destination").agg(*aggs)
 
 
+def route_stage_medians_by_month(cons: DataFrame) -> DataFrame:
+    """Unrounded median hours of completed stages per route and booking month."""
+    secs = cons.select("source", "destination", F.trunc("booking_dt", "month").alias("booking_month"),
+                       *[completed_seconds(k).alias(f"_s{k}") for k, *_ in STAGES])
+    return secs.groupBy("source", "destination", "booking_month").agg(
+        *[(F.median(f"_s{k}") / F.lit(3600.0)).alias(f"s{k}_med") for k, *_ in STAGES],
+        *[F.count(f"_s{k}").alias(f"s{k}_completed") for k, *_ in STAGES])
+
+
 def route_stage_medians_approx(cons: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Like :func:`route_stage_medians` with ``percentile_approx`` (rank error <= n/accuracy),
     in hours, unrounded: constant memory per route whatever the number of distinct values."""
@@ -92,7 +100,7 @@ def with_delay_points(df: DataFrame, medians: DataFrame, asof: dt.datetime,
     with the largest counted excess is the delay point, the earlier stage on ties.
     """
     meds = medians.select("source", "destination", *[f"s{k}_med" for k, *_ in STAGES])
-    joined = join_aggregate(with_stage_hours(df, asof), meds, ["source", "destination"])
+    joined = with_stage_hours(df, asof).join(meds, ["source", "destination"], "left")
     excesses = []
     for k, *_ in STAGES:
         hrs, med = F.col(f"s{k}_hrs"), F.col(f"s{k}_med")

@@ -18,7 +18,7 @@ from lanes.operators import (delay_reports, enrich, hub_reports, live_reports, n
                              service_reports, stages, suggest, validate)
 from lanes.operators.summary import summarize, summarize_overall
 from lanes.sources import store
-from lanes.sources.tables import (read_consignments, read_network_cities, read_route_targets,
+from lanes.sources.tables import (read_consignments, read_consignments_as_stored, read_network_cities, read_route_targets,
                                   read_service_rules, read_target_edits, route_targets_checked)
 
 ASOF = SNAPSHOT
@@ -49,6 +49,16 @@ def _with_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- configuration and reference -------------------------------------------------
 
+def routes_furthest_from_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten routes furthest below and the ten furthest above their service target."""
+    return service_reports.furthest_from_target(_prepared(spark, data_dir), DEFAULT_RULES.min_route_volume)
+
+
+def route_stage_medians_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage medians per route and booking month, to see how stage norms drift."""
+    return stages.route_stage_medians_by_month(_cons(spark, data_dir))
+
+
 def targets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply target edits onto the route target table and save it as a new version."""
     updated = network.upsert_targets(read_route_targets(spark, data_dir), read_target_edits(spark, data_dir))
@@ -76,7 +86,7 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network.data_dictionary(_cons(spark, data_dir))
+    return network.data_dictionary(read_consignments_as_stored(spark, data_dir))
 
 
 def prepare_consignments(spark: SparkSession, data_dir: str) -> DataFrame:

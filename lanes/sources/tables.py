@@ -89,10 +89,14 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_consignments_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consignments with the declared schema and all their NULLs."""
+    return _read(spark, table_path(data_dir, "consignments"), CONSIGNMENT_SCHEMA)
+
+
 def read_consignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consignments with the declared schema; NULL reason and remarks read as empty text."""
-    df = _read(spark, table_path(data_dir, "consignments"), CONSIGNMENT_SCHEMA)
-    return df.fillna("", subset=REMARK_COLUMNS)
+    return read_consignments_as_stored(spark, data_dir).fillna("", subset=REMARK_COLUMNS)
 
 
 def read_route_targets(spark: SparkSession, data_dir: str) -> DataFrame:
