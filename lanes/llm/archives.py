@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanes.config import new_version_path
+from lanes.llm.common import written
 
 # Fields of a record's header line in each version of the format.
 FIELDS = {
@@ -101,8 +102,11 @@ def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
-def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the ARC files under `path`, one row each, with HTTP headers parted from the payload."""
+def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """All records of the ARC files under `path`, one row each, with HTTP headers parted from the payload.
+
+    Without `payloads` that column is null; size and digest are always those of the payload.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -110,16 +114,16 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
                 for name, content in zip(batch["path"], batch["content"], strict=True):
                     for position, f, block in arc_records(content.as_py()):
                         http, payload = _split_http(block)
-                        yield name.as_py(), position, f["url"], f["ip"], f["date"], f["type"], http, payload, len(payload), payload_digest(payload)
+                        yield name.as_py(), position, f["url"], f["ip"], f["date"], f["type"], http, payload if payloads else None, len(payload), payload_digest(payload)
 
-        yield from _in_batches(rows(), _schema(_ARC), lambda r: len(r[7]) + 200)
+        yield from _in_batches(rows(), _schema(_ARC), lambda r: len(r[7] or b"") + 200)
 
     return _files(spark, path).mapInArrow(parse, _ARC)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """All records of the WARC files under `path`. Size and digest of a response are taken from its payload;
-    those of a revisit are the ones that its header declares for the full payload."""
+    those of a revisit are the ones that its header declares for the full payload. Without `payloads` that column is null."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -130,9 +134,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                         full = f["warc-type"] == "revisit"
                         size = int(f["payload-length"]) if full else len(payload)
                         digest = f["warc-payload-digest"].removeprefix("sha1:") if full else payload_digest(payload)
-                        yield f["warc-record-id"], f["warc-type"], f["warc-target-uri"], f["warc-date"], f.get("warc-refers-to"), http, size, digest, payload
+                        yield f["warc-record-id"], f["warc-type"], f["warc-target-uri"], f["warc-date"], f.get("warc-refers-to"), http, size, digest, payload if payloads else None
 
-        yield from _in_batches(rows(), _schema(_WARC), lambda r: len(r[8]) + 200)
+        yield from _in_batches(rows(), _schema(_WARC), lambda r: len(r[8] or b"") + 200)
 
     return _files(spark, path).mapInArrow(parse, _WARC)
 
@@ -153,8 +157,11 @@ def convert_arc(spark: SparkSession, path: str, original: Column | None = None,
     records = read_arc(spark, path)
     original = F.col("date") if original is None else original
     place = F.struct(original.isNull().alias("none"), original.alias("by"), "archive", "position")
-    firsts = records.where(F.col("payload_bytes") >= least_bytes).groupBy("digest", "payload_bytes").agg(F.min(place).alias("kept"))
-    joined = records.join(firsts, ["digest", "payload_bytes"], "left")
+    # Only payloads that repeat need a decision. Their table is written first, so that Spark knows its size
+    # when it chooses between sending it to the payloads and shuffling those.
+    repeated = read_arc(spark, path, payloads=False).where(F.col("payload_bytes") >= least_bytes).groupBy("digest", "payload_bytes")
+    repeated = written(repeated.agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "payloads")
+    joined = records.join(repeated, ["digest", "payload_bytes"], "left")
     again = F.col("kept").isNotNull() & ~((F.col("kept.archive") == F.col("archive")) & (F.col("kept.position") == F.col("position")))
     joined = joined.withColumn("again", again)
 
