@@ -166,7 +166,7 @@ def convert_arc(spark: SparkSession, path: str, original: Column | None = None,
     joined = joined.withColumn("again", again)
 
     http = F.when(F.col("http") != "", F.concat("http", F.lit("\r\n\r\n"))).otherwise("")
-    block = F.concat(http, F.when(F.col("again"), F.lit("")).otherwise(F.col("payload").cast("string")))
+    payload = F.when(F.col("again"), F.lit("")).otherwise(F.col("payload").cast("string"))
     stamp = F.regexp_replace(F.rpad("date", 14, "0"), r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
     lines = [
         F.lit("WARC/1.0"),
@@ -180,9 +180,10 @@ def convert_arc(spark: SparkSession, path: str, original: Column | None = None,
         F.when(F.col("again"), F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("kept.archive"), F.col("kept.position")))),
         F.when(F.col("again"), F.lit("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest")),
         F.concat(F.lit("Content-Type: "), F.when(F.col("http") != "", F.lit("application/http; msgtype=response")).otherwise(F.col("type"))),
-        F.concat(F.lit("Content-Length: "), F.octet_length(block)),
+        F.concat(F.lit("Content-Length: "), F.octet_length(http) + F.octet_length(payload)),
     ]
     # Every record ends with two empty lines, which the text writer adds.
     folder = new_version_path(spark, "warc")
-    joined.select(F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), block)).write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
+    writer = joined.select(F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"), http, payload)).write
+    writer.option("lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "THREE").text(folder)
     return folder
