@@ -11,7 +11,9 @@ from lanes.config import DEFAULT_RULES, Rules
 from lanes.functions.num import count_if, hours_between, rnd
 from lanes.functions.topk import most_frequent
 from lanes.operators.enrich import ntz
+from lanes.operators.service_reports import by_customer
 from lanes.operators.stages import NO_POINT, PRE_HUB_STAGES, STAGE_NAMES, STAGES, stage_threshold
+from lanes.operators.summary import summarize
 
 POINT_ORDER = STAGE_NAMES + [NO_POINT]
 
@@ -87,15 +89,54 @@ def prehub_reasons(points: DataFrame) -> DataFrame:
     return reasons(pre, ["main_hub"], ["main_hub"])
 
 
-def delayed_lr_list(points: DataFrame) -> DataFrame:
-    """Every delayed consignment, most delayed first."""
+def _delayed_consignments(points: DataFrame) -> DataFrame:
     return (points.filter(F.col("delayed"))
                   .select("lr_no", "route", "via", "business", "consignor", "consignee", "booking_dt", "status",
                           "target_days", "actual_days", "delay_days", "delay_point",
                           F.col("delay_reason_disp").alias("delay_reason"),
                           F.coalesce("condition_remark", F.lit("")).alias("condition_remark"),
-                          F.coalesce("operational_remark", F.lit("")).alias("operational_remark"))
-                  .orderBy(F.col("delay_days").desc(), F.col("lr_no").asc()))
+                          F.coalesce("operational_remark", F.lit("")).alias("operational_remark")))
+
+
+def delayed_lr_list(points: DataFrame) -> DataFrame:
+    """Every delayed consignment, most delayed first."""
+    return _delayed_consignments(points).orderBy(F.col("delay_days").desc(), F.col("lr_no").asc())
+
+
+def customer_delays(points: DataFrame) -> DataFrame:
+    """Delayed consignments of every customer, sorted by customer across files.
+
+    Parquet's statistics then let a reader of one customer skip all other files and row groups.
+    """
+    delayed = _delayed_consignments(points)
+    order = [F.col("customer_type"), F.col("customer"), F.col("delay_days").desc(), F.col("lr_no")]
+    rows = by_customer(delayed).select("customer_type", "customer", *delayed.columns)
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+ROUTE_DRILLDOWN_INPUTS = ["route", "lr_no", "delay_point", "delay_days", "delay_reason_disp", "delivered", "on_track",
+                          "delayed", "target_days", "target_service_pct", "weight_kg", "actual_days"]
+
+
+def route_delay_drilldown(points: DataFrame, min_volume: int = 30) -> DataFrame:
+    """Delayed consignments of busy routes, from the route furthest below target on, by delay point.
+
+    Only routes, one row each, are ranked in one task.
+    """
+    routes = summarize(points, ["route"]).filter((F.col("volume") >= min_volume) & (F.col("delayed") > 0))
+    rank = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy("variation_pct", "route"))
+    routes = routes.select(
+        "route", rank.cast("int").alias("route_rank"), F.col("volume").alias("route_volume"),
+        F.col("delayed").alias("route_delayed"), F.col("variation_pct").alias("route_variation_pct"))
+    delayed = points.filter(F.col("delayed"))
+    shares = delayed.groupBy("route", "delay_point").agg(
+        F.count(F.lit(1)).alias("point_delayed"), F.avg("delay_days").alias("point_avg_delay_days"))
+    listed = delayed.select("route", "delay_point", "lr_no", "delay_days", F.col("delay_reason_disp").alias("delay_reason"))
+    return listed.join(shares.join(routes, "route"), ["route", "delay_point"]).select(
+        "route_rank", "route", "route_volume", "route_delayed", "route_variation_pct", "delay_point", "point_delayed",
+        (F.lit(100.0) * F.col("point_delayed") / F.col("route_delayed")).alias("point_share_pct"),
+        "point_avg_delay_days", "lr_no", "delay_days", "delay_reason",
+    ).orderBy("route_rank", F.col("point_delayed").desc(), "delay_point", F.col("delay_days").desc(), "lr_no")
 
 
 # Journey milestones in order: (sequence, name, column).

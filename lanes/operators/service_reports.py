@@ -203,15 +203,56 @@ def lr_lookup(cons: DataFrame, query: str, suggestions: int = 10) -> DataFrame:
                 .filter(F.col("_tier") == F.col("_best")).select("match_type", "lr_no"))
 
 
-def customer_drilldown(prepared: DataFrame, consignor: str) -> DataFrame:
-    """One consignor's summary by source, destination, route, via, business and booking month."""
-    mine = prepared.filter(F.col("consignor") == F.lit(consignor))
-    dims = {
+def customer_dimensions() -> dict[str, Column]:
+    return {
         "Source": F.col("source"), "Destination": F.col("destination"), "Route": route_col(),
         "Via": F.col("via"), "Business": F.col("business"),
         "Month": F.date_format("booking_date", "yyyy-MM"),
     }
-    return summarize_dimensions(mine, dims)
+
+
+def customer_drilldown(prepared: DataFrame, consignor: str) -> DataFrame:
+    """One consignor's summary by source, destination, route, via, business and booking month."""
+    mine = prepared.filter(F.col("consignor") == F.lit(consignor))
+    return summarize_dimensions(mine, customer_dimensions())
+
+
+def by_customer(rows: DataFrame) -> DataFrame:
+    """Each row once for its consignor and once for its consignee: adds customer_type and customer."""
+    customers = F.explode(F.array(*[F.struct(F.lit(c.capitalize()).alias("customer_type"), F.col(c).alias("customer"))
+                                    for c in ("consignor", "consignee")]))
+    return rows.withColumn("_who", customers).select("*", "_who.*").drop("_who")
+
+
+def customer_profiles(prepared: DataFrame) -> DataFrame:
+    """Summary of every consignor and consignee, overall and by each customer dimension, in one scan."""
+    dims = {"Overall": F.lit("Overall"), **customer_dimensions()}
+    return summarize(explode_dimensions(by_customer(prepared), dims), ["customer_type", "customer", "dimension", "value"])
+
+
+def target_proposal(prepared: DataFrame, min_volume: int = 30) -> DataFrame:
+    """Per busy route, the fewest target days at which enough of its consignments would be on time.
+
+    Consignments are first counted per route and actual days, so the running shares go over a route's
+    distinct days and not over its consignments.
+    """
+    keys = ["source", "destination", "target_days", "target_service_pct"]
+    days = F.when(F.col("actual_days").isNotNull(), F.greatest(F.lit(1), F.col("actual_days")))
+    counted = prepared.groupBy(*keys, days.alias("days")).agg(
+        F.count(F.lit(1)).alias("n"), count_if(F.col("actual_days") <= F.col("target_days")).alias("on_time"))
+    route = Window.partitionBy("source", "destination")
+    upto = route.orderBy(F.col("days").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    share = F.lit(100.0) * F.sum("n").over(upto) / F.sum("n").over(route)
+    target = F.col("target_service_pct")
+    reached = (F.col("share") >= target) & F.col("days").isNotNull()
+    routes = counted.withColumn("share", share).groupBy(*keys).agg(
+        F.sum("n").alias("volume"), (F.lit(100.0) * F.sum("on_time") / F.sum("n")).alias("actual_pct"),
+        F.min(F.when(reached, F.col("days"))).alias("_days"), F.min(F.when(reached, F.col("share"))).alias("_pct"),
+        F.coalesce(F.max(F.when(F.col("days") == 1, F.col("share"))), F.lit(0.0)).alias("_first_day"))
+    return routes.filter(F.col("volume") >= min_volume).select(
+        "source", "destination", "volume", "target_days", "target_service_pct", "actual_pct",
+        F.when(target <= 0, F.lit(1)).otherwise(F.col("_days")).cast("int").alias("proposed_days"),
+        F.when(target <= 0, F.col("_first_day")).otherwise(F.col("_pct")).alias("proposed_pct"))
 
 
 def customer_ranking(prepared: DataFrame, min_volume: int = 30) -> DataFrame:

@@ -3,12 +3,15 @@ warehouse / carrier performance, condition rates, trends, distributions and impa
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanes.functions.num import count_if, rnd
 from lanes.functions.periods import week_ending_sunday
 from lanes.functions.topk import most_frequent
+from lanes.operators.summary import explode_dimensions
 
 
 
@@ -40,25 +43,50 @@ def network_rate(ships: DataFrame) -> Column:
     return ships.agg(_rate()).scalar()
 
 
-def kpis(ships: DataFrame) -> DataFrame:
-    """One row of delay KPIs (zeros for an empty input)."""
-    agg = ships.agg(
+def _kpi_totals() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total"), F.sum("delay_flag").alias("_delayed"),
         F.avg(F.when(is_delayed(), F.col("delay_hours"))).alias("_avg_h"),
         F.median(F.when(is_delayed(), F.col("delay_hours"))).alias("_med_h"),
-        F.avg("actual_delivery_days").alias("_days"), F.sum("delay_hours").alias("_sum_h"))
-    total = F.col("total").cast("double")
+        F.avg("actual_delivery_days").alias("_days"), F.sum("delay_hours").alias("_sum_h")]
+
+
+def _kpi_columns() -> list[Column]:
+    """KPIs from the totals; zeros where there are no shipments."""
+    zero = F.lit(0.0)
+    total = F.coalesce(F.col("total"), F.lit(0))
     delayed = F.coalesce(F.col("_delayed"), F.lit(0)).cast("bigint")
-    has = F.col("total") > 0
-    return agg.select(
-        "total", delayed.alias("delayed"),
-        F.coalesce(F.when(has, rnd(F.lit(100.0) * delayed / total)), F.lit(0.0)).alias("delay_rate"),
-        F.coalesce(rnd(F.col("_avg_h")), F.lit(0.0)).alias("avg_delay_hours"),
-        F.coalesce(rnd(F.col("_med_h")), F.lit(0.0)).alias("median_delay_hours"),
-        F.coalesce(F.when(has, rnd(F.lit(100.0) * (F.lit(1.0) - delayed / total))), F.lit(0.0)).alias("on_time_pct"),
-        F.coalesce(rnd(F.col("_days")), F.lit(0.0)).alias("avg_delivery_days"),
-        F.coalesce(F.rint(F.col("_sum_h")), F.lit(0.0)).alias("total_delay_hours"),
-    )
+    share = F.when(total > 0, delayed / total.cast("double"))
+    return [
+        total.cast("bigint").alias("total"), delayed.alias("delayed"),
+        F.coalesce(rnd(F.when(total > 0, F.lit(100.0) * delayed / total.cast("double"))), zero).alias("delay_rate"),
+        F.coalesce(rnd(F.col("_avg_h")), zero).alias("avg_delay_hours"),
+        F.coalesce(rnd(F.col("_med_h")), zero).alias("median_delay_hours"),
+        F.coalesce(rnd(F.lit(100.0) * (F.lit(1.0) - share)), zero).alias("on_time_pct"),
+        F.coalesce(rnd(F.col("_days")), zero).alias("avg_delivery_days"),
+        F.coalesce(F.rint(F.col("_sum_h")), zero).alias("total_delay_hours")]
+
+
+def kpis(ships: DataFrame) -> DataFrame:
+    """One row of delay KPIs (zeros for an empty input)."""
+    return ships.agg(*_kpi_totals()).select(*_kpi_columns())
+
+
+FILTER_COLUMNS = ["origin_city", "destination_city", "origin_region", "carrier", "shipping_mode", "service_type",
+                  "origin_warehouse", "delay_category", "customer_priority", "weather_condition"]
+
+
+def filtered_report(ships: DataFrame, first: dt.date, last: dt.date, chosen: dict[str, list[str]]) -> DataFrame:
+    """Delay KPIs of shipments ordered from ``first`` to ``last`` that pass all filters, overall and per value
+    of each filter column.  ``chosen`` lists the accepted values of a column; an empty list accepts all."""
+    kept = ships.filter(F.to_date("order_date").between(F.lit(first), F.lit(last)))
+    for column, values in chosen.items():
+        if values:
+            kept = kept.filter(F.col(column).isin(values))
+    overall = ships.sparkSession.createDataFrame([("Overall", "Overall")], "dimension string, value string")
+    found = explode_dimensions(kept, {"Overall": F.lit("Overall"), **{c: F.col(c) for c in FILTER_COLUMNS}})
+    found = found.groupBy("dimension", "value").agg(*_kpi_totals())
+    return overall.join(found, ["dimension", "value"], "full").select("dimension", "value", *_kpi_columns())
 
 
 def delay_by_cause(ships: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanes.functions.num import count_if, rnd
-from lanes.functions.topk import most_frequent
 
 # Lower-cased city spellings (including old aliases) and their canonical names.
 CITY_ALIASES = {
@@ -98,26 +97,23 @@ def quality_report(raw: DataFrame) -> DataFrame:
     return long.filter(keep).orderBy("_o").drop("_o")
 
 
-def dedupe_and_label(raw: DataFrame) -> DataFrame:
-    """Exact duplicates dropped, one row per shipment id, city and carrier labels canonical."""
-    cols = raw.columns
-    distinct = raw.dropDuplicates()
-    # One row per shipment id: earliest order date, then a content hash as a stable tie-break.
-    # A min over structs is a partial aggregate, so many copies of one id never meet in one buffer.
-    picked = distinct.groupBy("shipment_id").agg(F.min(F.struct(
-        F.col("order_date").alias("_od"), F.xxhash64(*cols).alias("_h"), *[F.col(c) for c in cols if c != "shipment_id"]
-    )).alias("_r"))
-    one_per_id = picked.select(*[F.col("shipment_id") if c == "shipment_id" else F.col(f"_r.{c}").alias(c) for c in cols])
-    return one_per_id.withColumns({
+def one_per_id(raw: DataFrame) -> DataFrame:
+    """One row per shipment id.  Rows with the same id are copies of each other, so any of them will do,
+    and columns that a report does not use need not be read."""
+    return raw.dropDuplicates(["shipment_id"])
+
+
+def canonical_labels() -> dict[str, Column]:
+    return {
         "origin_city": _map_labels(F.col("origin_city"), CITY_ALIASES),
         "destination_city": _map_labels(F.col("destination_city"), CITY_ALIASES),
         "carrier": _map_labels(F.col("carrier"), CARRIER_ALIASES),
-    })
+    }
 
 
-def fill_values(df: DataFrame) -> dict:
-    """Imputation values in one job: the median of each numeric column and the most frequent
-    label of each categorical one ('Unknown' when a column has no value).
+def fill_values(df: DataFrame) -> DataFrame:
+    """One row with the imputation value of each column: the median of a numeric one (NULL without
+    values) and the most frequent label of a categorical one ('Unknown' without values).
 
     Values are first counted per (column, value) with map-side combining; the median then
     runs over those counts (percentile with frequencies), so a hot value costs one counter.
@@ -131,35 +127,37 @@ def fill_values(df: DataFrame) -> dict:
     counted = long.groupBy("c", "s", "d").agg(F.count(F.lit(1)).alias("n"))
     per_col = counted.groupBy("c").agg(
         F.percentile("d", 0.5, F.col("n")).alias("median"),
-        F.min(F.when(F.col("s").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("s").alias("v")))).alias("mode"))
-    got = {r["c"]: r for r in per_col.collect()}
-    fills = {}
-    for c in MEDIAN_IMPUTED:
-        if c in got and got[c]["median"] is not None:
-            fills[c] = got[c]["median"]
-    for c in MODE_IMPUTED:
-        mode = got[c]["mode"] if c in got else None
-        fills[c] = mode["v"] if mode is not None else "Unknown"
-    return fills
+        F.min(F.when(F.col("s").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("s").alias("v"))))["v"].alias("mode"))
+    return per_col.agg(
+        *[F.max(F.when(F.col("c") == c, F.col("median"))).alias(c) for c in MEDIAN_IMPUTED],
+        *[F.coalesce(F.max(F.when(F.col("c") == c, F.col("mode"))), F.lit("Unknown")).alias(c) for c in MODE_IMPUTED])
 
 
 def _in_range() -> dict:
     return {c: F.when(F.col(c).between(lo, hi), F.col(c)) for c, (lo, hi) in BOUNDS.items()}
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Cleaned shipments (lazy, apart from the one small job computing the fill values)."""
-    cols = raw.columns
-    bounded = dedupe_and_label(raw).withColumns(_in_range())
-    fills = fill_values(bounded)
-    imputed = bounded.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fills.items()})
-    dated = imputed.filter(F.col("order_date").isNotNull() & F.col("expected_delivery_date").isNotNull())
+def _dated() -> Column:
+    return F.col("order_date").isNotNull() & F.col("expected_delivery_date").isNotNull()
 
+
+def _derived_delivery() -> Column:
+    """Pickup date plus the hours of all steps up to the delivery."""
     hours = F.col(COMPONENT_HOURS[0])
     for c in COMPONENT_HOURS[1:]:
         hours = hours + F.col(c)
-    repaired = F.timestamp_add("MICROSECOND", F.rint(hours * F.lit(3.6e9)).cast("long"), F.col("pickup_date"))
-    fixed = dated.withColumn("actual_delivery_date", F.coalesce(F.col("actual_delivery_date"), repaired))
+    return F.timestamp_add("MICROSECOND", F.rint(hours * F.lit(3.6e9)).cast("long"), F.col("pickup_date"))
+
+
+def clean(raw: DataFrame) -> DataFrame:
+    """Cleaned shipments, lazily: a report on a few columns reads only those, and the fill values are
+    computed (once, as a scalar subquery) only where a filled column is used."""
+    cols = raw.columns
+    bounded = one_per_id(raw).withColumns(canonical_labels()).withColumns(_in_range())
+    fills = fill_values(bounded).select(F.struct("*")).scalar()
+    imputed = bounded.withColumns({c: F.coalesce(F.col(c), fills[c]) for c in MEDIAN_IMPUTED + MODE_IMPUTED})
+    dated = imputed.filter(_dated())
+    fixed = dated.withColumn("actual_delivery_date", F.coalesce(F.col("actual_delivery_date"), _derived_delivery()))
     raw_delay = F.timestamp_diff("MICROSECOND", F.col("expected_delivery_date"), F.col("actual_delivery_date")) / F.lit(3.6e9)
     out = fixed.withColumn("_raw", raw_delay).withColumns({
         "delay_flag": F.when(F.col("_raw") > 0, F.lit(1)).otherwise(F.lit(0)),
@@ -168,36 +166,29 @@ def clean(raw: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def cleaning_report(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Rows removed or changed by each cleaning step, as (step, measure, count) rows.
+def cleaning_report(raw: DataFrame) -> DataFrame:
+    """Rows before and after each cleaning step, and the rows it removed or cells it changed.
 
-    One aggregate over the de-duplicated rows gives every per-step count; the raw,
-    distinct-row and cleaned totals are scalar subqueries.
+    One aggregate over the rows left by the first two steps counts all later ones.
     """
-    labelled = dedupe_and_label(raw)
-    outliers = {c: F.col(c).isNotNull() & ~F.col(c).between(lo, hi) for c, (lo, hi) in BOUNDS.items()}
-    missing_after = {c: F.col(c).isNull() | outliers.get(c, F.lit(False)) for c in MEDIAN_IMPUTED + MODE_IMPUTED}
-    dated = F.col("order_date").isNotNull() & F.col("expected_delivery_date").isNotNull()
-    one = labelled.agg(
-        F.count(F.lit(1)).alias("one_per_id"),
-        *[count_if(cond).alias(f"out_{c}") for c, cond in outliers.items()],
-        *[count_if(cond).alias(f"imp_{c}") for c, cond in missing_after.items()],
-        count_if(dated).alias("dated"),
-        count_if(dated & F.col("actual_delivery_date").isNull()).alias("repaired"))
-    raw_rows = raw.agg(F.count(F.lit(1))).scalar()
-    distinct_rows = raw.dropDuplicates().agg(F.count(F.lit(1))).scalar()
-    after = cleaned.agg(F.count(F.lit(1))).scalar()
-    delayed = cleaned.agg(F.coalesce(F.sum("delay_flag"), F.lit(0))).scalar()
-    entries = [("load", "records_before", raw_rows),
-               ("drop_exact_duplicates", "rows_removed", raw_rows - distinct_rows),
-               ("keep_one_per_shipment_id", "rows_removed", distinct_rows - F.col("one_per_id"))]
-    entries += [("null_out_of_range", c, F.col(f"out_{c}")) for c in outliers]
-    entries += [("impute_missing", c, F.col(f"imp_{c}")) for c in missing_after]
-    entries += [("drop_missing_dates", "rows_removed", F.col("one_per_id") - F.col("dated")),
-                ("repair_delivery_date", "rows_changed", F.col("repaired")),
-                ("recompute_delay", "delayed_rows", delayed),
-                ("done", "records_after", after),
-                ("done", "records_removed", raw_rows - after)]
-    arr = F.array(*[F.struct(F.lit(a).alias("step"), F.lit(b).alias("measure"), v.cast("bigint").alias("count"),
-                             F.lit(i).alias("_o")) for i, (a, b, v) in enumerate(entries)])
-    return one.select(F.explode(arr).alias("r")).select("r.*").orderBy("_o").drop("_o")
+    bounded, filled = _in_range(), MEDIAN_IMPUTED + MODE_IMPUTED
+    labels = [count_if(~new.eqNullSafe(F.col(c))) for c, new in canonical_labels().items()]
+    outliers = [count_if(F.col(c).isNotNull() & kept.isNull()) for c, kept in bounded.items()]
+    # A numeric column without any valid value has no median to fill in.
+    nulls = {c: count_if(bounded.get(c, F.col(c)).isNull()) for c in filled}
+    nulls |= {c: F.when(F.count(bounded.get(c, F.col(c))) > 0, nulls[c]).otherwise(F.lit(0)) for c in MEDIAN_IMPUTED}
+    derived = _dated() & F.col("actual_delivery_date").isNull() & _derived_delivery().isNotNull()
+    one = one_per_id(raw).agg(
+        F.count(F.lit(1)).alias("ids"), count_if(_dated()).alias("dated"), sum(labels, F.lit(0)).alias("labels"),
+        sum(outliers, F.lit(0)).alias("outliers"), sum(nulls.values(), F.lit(0)).alias("imputed"), count_if(derived).alias("derived"))
+    rows = raw.agg(F.count(F.lit(1))).scalar()
+    distinct = raw.dropDuplicates().agg(F.count(F.lit(1))).scalar()
+    one = one.withColumns({"rows": rows, "distinct": distinct})
+    steps = [("exact_duplicates", "rows", "distinct", None), ("duplicate_ids", "distinct", "ids", None),
+             ("labels", "ids", "ids", "labels"), ("outliers", "ids", "ids", "outliers"), ("imputed", "ids", "ids", "imputed"),
+             ("missing_dates", "ids", "dated", None), ("delivery_dates", "dated", "dated", "derived")]
+    listed = F.array(*[
+        F.struct(F.lit(i).alias("step_no"), F.lit(step).alias("step"), F.col(before).alias("rows_before"), F.col(after).alias("rows_after"),
+                 (F.col(changed) if changed else F.col(before) - F.col(after)).cast("bigint").alias("changed"))
+        for i, (step, before, after, changed) in enumerate(steps, 1)])
+    return one.select(F.explode(listed).alias("s")).select("s.*").orderBy("step_no")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,6 +78,27 @@ def targets_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write_and_read(spark, route_targets_checked(fresh), "route_targets")
 
 
+def service_current_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service per route under the edited route targets and the stored rules.
+
+    Without a route target table, the network's default targets are saved and edited instead.
+    """
+    try:
+        stored = read_route_targets(spark, data_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = targets_reset(spark, data_dir)
+    targets = network.upsert_targets(stored, read_target_edits(spark, data_dir))
+    rules = network.rules_from_table(read_service_rules(spark, data_dir))
+    return summarize(enrich.prepare(_cons(spark, data_dir), targets, ASOF, rules), ["source", "destination", "route"])
+
+
+def route_target_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest target days at which each busy route would reach its target percentage."""
+    return service_reports.target_proposal(_prepared(spark, data_dir), DEFAULT_RULES.min_route_volume)
+
+
 def effective_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.effective_rules(spark, read_service_rules(spark, data_dir))
 
@@ -132,6 +154,12 @@ def delayed_lr_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_reports.delayed_lr_list(_points(spark, data_dir))
 
 
+def route_delay_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From routes furthest below target to their delay points and delayed consignments."""
+    narrow = _points(spark, data_dir).select(*delay_reports.ROUTE_DRILLDOWN_INPUTS)
+    return delay_reports.route_delay_drilldown(store.write_and_read(spark, narrow, "route_drilldown_inputs"))
+
+
 def lr_journey(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_reports.lr_journey(_with_medians(spark, data_dir))
 
@@ -192,6 +220,12 @@ def customer_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_reports.customer_drilldown(_prepared(spark, data_dir), KEY_CONSIGNOR)
 
 
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service of every consignor and consignee; their delayed consignments are saved as table customer_delays."""
+    store.write_version(spark, delay_reports.customer_delays(_points(spark, data_dir)), "customer_delays")
+    return service_reports.customer_profiles(_prepared(spark, data_dir))
+
+
 def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_reports.customer_ranking(_prepared(spark, data_dir), DEFAULT_RULES.min_route_volume)
 
@@ -324,6 +358,11 @@ def hub_pending_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return hub_reports.hub_pending_list(_moves(spark, data_dir))
 
 
+def backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and overdue consignments per main hub at the end of each day."""
+    return hub_reports.backlog_by_day(_prepared(spark, data_dir), ASOF)
+
+
 # ---- live operations -------------------------------------------------------------------
 
 def live_daily_booking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ same plan (duplicates, labels, outliers, imputation, repaired dates, recomputed
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanes.operators import shipment_analysis as sa
@@ -19,10 +21,16 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.clean(read_shipments(spark, data_dir))
 
 
-def cleaned_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned shipments written once to the shared work folder and read back, for
-    reports that scan the cleaned table several times (lineage cut at the files)."""
-    return store.write_and_read(spark, cleaned(spark, data_dir), "shipments_clean_snapshot")
+PERFORMANCE = ["delay_flag", "delay_category", "delay_hours", "origin_city", "destination_city", "origin_warehouse", "carrier",
+               "transit_time_hours", "warehouse_processing_time_hours", "warehouse_capacity_utilization"]
+CONDITIONS = ["origin_region", "destination_region", "weather_condition", "traffic_level", "driver_availability", "address_quality",
+              "number_of_handoffs", "eway_bill_delay_hours", "strike_disruption_flag", "cod_flag", "monsoon_disruption_flag"]
+
+
+def cleaned_columns(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Some columns of the cleaned shipments, written once to the shared work folder and read
+    back, for reports that scan them several times (lineage cut at the files)."""
+    return store.write_and_read(spark, cleaned(spark, data_dir).select(*columns), "shipment_report_inputs")
 
 
 def shipment_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +42,22 @@ def shipment_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     or changed per step (records before, after and removed), and return the cleaned table."""
     raw = read_shipments(spark, data_dir)
     out = store.write_and_read(spark, sc.clean(raw), "shipments_clean")
-    store.write_version(spark, sc.cleaning_report(raw, out).coalesce(1), "shipments_cleaning_report")
+    store.write_version(spark, sc.cleaning_report(raw).coalesce(1), "shipments_cleaning_report")
     return out
 
 
+def shipment_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaning step removed or changed in the raw shipments."""
+    return sc.cleaning_report(read_shipments(spark, data_dir))
+
+
+def filtered_shipment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay KPIs of the second quarter's road shipments from three regions, overall and by filter column."""
+    chosen = {"origin_region": ["North", "South", "West"], "shipping_mode": ["Road", "Express Road"],
+              "customer_priority": ["Standard", "VIP"]}
+    return sa.filtered_report(cleaned(spark, data_dir), dt.date(2026, 4, 1), dt.date(2026, 6, 30), chosen)
+
+
 def shipment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.kpis(cleaned(spark, data_dir))
 
@@ -47,7 +67,7 @@ def delay_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sa.segment_decomposition(cleaned_snapshot(spark, data_dir))
+    return sa.segment_decomposition(cleaned_columns(spark, data_dir, [*sa.SEGMENT_COLUMNS, "delay_flag", "delay_category"]))
 
 
 def strongest_driver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +111,11 @@ def business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hotspot_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sa.hotspot_warehouses(cleaned_snapshot(spark, data_dir))
+    return sa.hotspot_warehouses(cleaned_columns(spark, data_dir, PERFORMANCE))
 
 
 def top_routes_delay_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sa.top_routes_delay_share(cleaned_snapshot(spark, data_dir))
+    return sa.top_routes_delay_share(cleaned_columns(spark, data_dir, PERFORMANCE))
 
 
 def priority_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +123,15 @@ def priority_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sa.alerts(cleaned_snapshot(spark, data_dir))
+    return sa.alerts(cleaned_columns(spark, data_dir, PERFORMANCE))
 
 
 def key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return si.key_insights(cleaned_snapshot(spark, data_dir))
+    return si.key_insights(cleaned_columns(spark, data_dir, [*PERFORMANCE, "peak_season_flag", "weather_condition"]))
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return si.recommendations(cleaned_snapshot(spark, data_dir))
+    return si.recommendations(cleaned_columns(spark, data_dir, [*PERFORMANCE, *CONDITIONS]))
 
 
 def shipment_advice(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,31 +100,23 @@ def read_consignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_route_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route targets, one row per (source, destination).
-
-    Identical copies collapse to one row; two different targets for one route would
-    multiply consignments in the join, so the plan fails on them instead.
-    """
+    """Route targets, one row per (source, destination); a repeated route would multiply consignments
+    in the join, so the plan fails on it instead."""
     raw = _read(spark, table_path(data_dir, "route_targets"), ROUTE_TARGET_SCHEMA)
     return route_targets_checked(raw)
 
 
 def route_targets_checked(raw: DataFrame) -> DataFrame:
-    """One row per route; the plan fails if a route carries two different targets.
-
-    A single aggregate: identical copies agree on min and max, conflicting rows do not.
-    """
+    """One row per route; the plan fails if a route stands in more than one row."""
     grouped = raw.groupBy("source", "destination").agg(
-        F.min("target_days").alias("_d0"), F.max("target_days").alias("_d1"),
-        F.min("target_service_pct").alias("_p0"), F.max("target_service_pct").alias("_p1"))
-    conflict = ~(F.col("_d0").eqNullSafe(F.col("_d1")) & F.col("_p0").eqNullSafe(F.col("_p1")))
+        F.count(F.lit(1)).alias("_n"), F.min("target_days").alias("_days"), F.min("target_service_pct").alias("target_service_pct"))
     return grouped.select(
         "source", "destination",
-        F.when(conflict,
+        F.when(F.col("_n") > 1,
                F.raise_error(F.concat(F.lit("route_targets repeats route "), F.col("source"),
                                       F.lit(" -> "), F.col("destination"))).cast("int"))
-        .otherwise(F.col("_d0")).alias("target_days"),
-        F.col("_p0").alias("target_service_pct"),
+        .otherwise(F.col("_days")).alias("target_days"),
+        "target_service_pct",
     )
 
 

@@ -159,11 +159,12 @@ def test_advice_codes(spark):
     assert got["S2"] == ["NONE"]
 
 
-def test_conflicting_route_targets_fail_and_copies_collapse(spark):
+def test_repeated_route_targets_fail(spark):
     from lanes.sources.tables import route_targets_checked
     schema = "source string, destination string, target_days int, target_service_pct double"
-    copies = spark.createDataFrame([("A", "B", 3, 90.0), ("A", "B", 3, 90.0)], schema)
-    assert [tuple(r) for r in route_targets_checked(copies).collect()] == [("A", "B", 3, 90.0)]
-    clash = spark.createDataFrame([("A", "B", 3, 90.0), ("A", "B", 4, 90.0)], schema)
-    with pytest.raises(Exception, match="repeats route"):
-        route_targets_checked(clash).collect()
+    single = spark.createDataFrame([("A", "B", 3, 90.0), ("B", "A", 3, None)], schema)
+    assert sorted(map(tuple, route_targets_checked(single).collect())) == [("A", "B", 3, 90.0), ("B", "A", 3, None)]
+    for days in (3, 4):
+        repeated = spark.createDataFrame([("A", "B", 3, 90.0), ("A", "B", days, 90.0)], schema)
+        with pytest.raises(Exception, match="repeats route"):
+            route_targets_checked(repeated).collect()
