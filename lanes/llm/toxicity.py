@@ -58,20 +58,20 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80, smoothin
     intercept, weights = float(np.log(prior / (1 - prior))), np.zeros(BUCKETS)
     if toxic.min(initial=1) >= toxic.max(initial=0):
         return ToxicityModel(weights.astype(np.float32), intercept)
-    lengths = np.array([max(len(f), 1) for f in features])
-    buckets = np.concatenate([f if len(f) else np.zeros(1, np.int32) for f in features])
-    label = np.repeat(toxic, lengths)
-    counts = [np.bincount(buckets[label == kind], minlength=BUCKETS) + smoothing for kind in (0, 1)]
+    counts = np.full((2, BUCKETS), smoothing)
+    for buckets, kind in zip(features, toxic.astype(int), strict=True):
+        counts[kind, buckets] += 1  # a text's buckets are distinct
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    scale = 1 / np.sqrt(lengths)
-    # N-grams that stand in both kinds of text alike scale to nearly nothing, and they are the most.
+    scale = 1 / np.sqrt([max(len(f), 1) for f in features])
+    # N-grams that stand in both kinds of text alike scale to nearly nothing, and they are the most:
+    # leaving them out text by text keeps the joined arrays small.
     telling = np.abs(ratio) >= LEAST_RATIO
-    ratio, kept = ratio * telling, telling[buckets]
-    row = np.repeat(np.arange(len(lengths)), lengths)[kept]
-    buckets = buckets[kept]
+    ratio = ratio * telling
+    kept = [f[telling[f]] for f in features]
+    row, buckets = np.repeat(np.arange(len(kept)), [len(f) for f in kept]), np.concatenate(kept)
     moment, power = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, steps + 1):  # Adam on the mean log loss
-        sums = np.bincount(row, (weights * ratio)[buckets], len(lengths)) * scale + intercept
+        sums = np.bincount(row, (weights * ratio)[buckets], len(kept)) * scale + intercept
         error = (1 / (1 + np.exp(-np.clip(sums, -500, 500))) - toxic) / len(toxic)
         slope = np.bincount(buckets, (error * scale)[row], BUCKETS) * ratio + 1e-6 * weights
         slope = np.append(slope, error.sum())
