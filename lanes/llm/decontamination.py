@@ -1,8 +1,8 @@
 """Training passages that hold benchmark items, also edited or paraphrased copies of them.
 
-Word n-grams of the items that are rare in the corpus seed the search: a passage around each place where
-one stands is joined with the items it belongs to. A Smith-Waterman alignment of words then scores how
-much of the item the passage holds, in order, with changed, added or missing words counted against it.
+All word n-grams of the items seed the search: a passage around each place where one stands is joined with
+the items it belongs to. A Smith-Waterman alignment of words then scores how much of the item the passage
+holds, in order, with changed, added or missing words counted against it.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanes.llm.common import checkpointed, text_or_empty, text_slices, written
+from lanes.llm.common import checkpointed, text_or_empty, text_slices
 from lanes.llm.shingles import ngrams, words
 
 SEED_WORDS = 3
@@ -64,24 +64,6 @@ def _may_be(places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
 
 
-def _document_counts(docs: DataFrame, places: np.ndarray) -> DataFrame:
-    """(seed, documents): in how many documents each n-gram that passes the filter stands."""
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in text_slices(batch["text"]):
-                w = words(texts, letters_only=True)
-                grams = ngrams(w.hashes, SEED_WORDS)
-                at = np.flatnonzero(_may_be(places, grams))
-                text = np.searchsorted(w.offsets, at, side="right") - 1
-                inside = at + SEED_WORDS <= w.offsets[text + 1]
-                pairs = np.unique(np.stack([grams[at][inside].view(np.int64), text[inside]]), axis=1)
-                seeds, counts = np.unique(pairs[0], return_counts=True)
-                yield pa.record_batch([pa.array(seeds), pa.array(counts)], names=["seed", "documents"])
-
-    return docs.select("text").mapInArrow(found, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("documents"))
-
-
 def _passages(docs: DataFrame, places: np.ndarray, margin: int) -> DataFrame:
     """Stretches of documents around possible seeds, with the seeds in them and `margin` words on both sides."""
 
@@ -114,31 +96,28 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
     """Documents that hold an item: doc_id, item_id, score and start, one row per pair.
 
     `items` has item_id and text. `score` is the aligned share of the item, at least `least`; `start` is the
-    word at which the best passage begins. Of an item's n-grams the rarer half, by the number of documents
-    they stand in, are seeds; items under three words have none and are not searched. Null texts count as
-    empty, and repeated rows as one document. Other columns are ignored.
+    word at which the best passage begins. A copy is found if it keeps three consecutive words of the item
+    anywhere; items under three words are not searched. Null texts count as empty, and repeated rows as one
+    document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
-    every = written(_seeds(items).distinct(), "seeds")
-    counts = _document_counts(docs, _filter(every))
-    order = Window.partitionBy("item_id").orderBy(F.coalesce("documents", F.lit(0)), "seed")
-    ranked = every.join(counts, "seed", "left").select("item_id", "seed", F.percent_rank().over(order).alias("rank"))
-    rare = checkpointed(ranked.where("rank <= 0.5").select("item_id", "seed"))
+    seeds = checkpointed(_seeds(items).distinct())
 
     longest = items.agg(F.max(F.size(F.split("text", r"\s+")))).first()[0] or 1
-    passages = _passages(docs, _filter(rare), margin=longest + longest // 4 + SEED_WORDS)
-    hits = passages.withColumn("seed", F.explode("seeds")).join(rare, "seed")
+    passages = _passages(docs, _filter(seeds), margin=longest + longest // 4 + SEED_WORDS)
+    hits = passages.withColumn("seed", F.explode("seeds")).join(seeds, "seed")
     hits = hits.groupBy("doc_id", "start", "passage", "item_id").count()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_py().encode() for t in batch["text"]]
             w = words(texts, letters_only=True)
-            scores = [
-                alignment(w.hashes[a:b], np.frombuffer(p.as_py(), np.uint64))
-                for a, b, p in zip(w.offsets[:-1], w.offsets[1:], batch["passage"], strict=True)
-            ]
+            scores = []
+            for a, b, p in zip(w.offsets[:-1], w.offsets[1:], batch["passage"], strict=True):
+                item, passage = w.hashes[a:b], np.frombuffer(p.as_py(), np.uint64)
+                # The share of the item's words that stand in the passage bounds the score.
+                scores.append(alignment(item, passage) if np.isin(item, passage).mean() >= least else 0.0)
             yield pa.record_batch([batch["doc_id"], batch["item_id"], batch["start"], pa.array(scores, pa.float64())], names=["doc_id", "item_id", "start", "score"])
 
     aligned = hits.join(items, "item_id").select("doc_id", "item_id", "start", "passage", "text")
