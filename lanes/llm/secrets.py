@@ -8,14 +8,21 @@ inferred from their characters, and three tests must each reject that the token
 * low and high symbols come in far fewer or more runs than by chance,
 * each symbol follows from the one before (serial correlation).
 
+These tests need long tokens or many keys. A token is also compared with the long tokens of the same
+documents: how much likelier are its pairs of neighbouring symbols in a random key than in those tokens?
+That tells single short keys from paths, names and numbers, while the tests find keys where most tokens are
+keys. Of both, the smaller p-value counts, doubled.
+
 Longer tokens can be told apart better, so false discoveries are controlled (Benjamini-Hochberg) among
 tokens of similar length. All of it is Spark expressions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +44,13 @@ DEPENDENCE = 0.75  # their runs and serial correlation are at least this far fro
 DISCOVERY_RATE = 0.05
 BINS = 20  # of p-values, for each power of ten
 
+# Shares of the kinds of symbols (upper case, lower case, digit, other) that follow each kind in names and paths.
+FOLLOWING = ((0.45, 0.40, 0.08, 0.07), (0.06, 0.78, 0.05, 0.11), (0.06, 0.14, 0.70, 0.10), (0.15, 0.62, 0.20, 0.03))
+KIND_SIZES = (26, 26, 10, 2)
+FOLLOWING_WEIGHT = 1000  # pairs seen after a symbol that count as much as these shares
+SYMBOL_WEIGHT = 20  # times that each symbol counts as seen from the start
+PAIR_EVIDENCE = 0.5  # of a bit for each bit, because pairs within a name depend on each other
+
 
 def _matches(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
     """Matches for which keep(match) holds: start and end in code points, token.
@@ -101,7 +115,10 @@ def _p_value(t: Column) -> Column:
 
 
 def _tested(text: Column, known: Column) -> Column:
-    """Long encoded tokens outside the known spans: start, end, band (length) and bin (p-value)."""
+    """Long encoded tokens outside the known spans: start, end, token, size of the alphabet and tests.
+
+    `tests` is the negative decimal logarithm of the tests' p-value.
+    """
     # Padding is no part of a value, and the URL-safe variant of base64 has the same values.
     plain = lambda token: F.regexp_replace(F.translate(token, "-_", "+/"), "=+$", "")
     tokens = _matches(text, TOKEN, lambda m: m.rlike("[0-9]") & m.rlike("[A-Za-z]"))
@@ -114,9 +131,45 @@ def _tested(text: Column, known: Column) -> Column:
         size = F.char_length(t["symbols"]).cast("double")
         return F.transform(F.split(t["token"], ""), lambda s: F.call_function("instr", t["symbols"], s) - (size + 1) / 2)
 
-    tokens = F.transform(tokens, lambda t: F.struct(*spans(t), values(t).alias("values"), F.char_length(t["symbols"]).cast("double").alias("size")))
-    tokens = F.transform(tokens, lambda t: F.struct(*spans(t), F.floor(F.log2(t["end"] - t["start"])).cast("int").alias("band"), F.floor(-BINS * F.log10(_p_value(t))).cast("int").alias("bin")))
-    return tokens
+    tokens = F.transform(tokens, lambda t: F.struct(*spans(t), t["token"].alias("token"), values(t).alias("values"), F.char_length(t["symbols"]).cast("double").alias("size")))
+    return F.transform(tokens, lambda t: F.struct(*spans(t), t["token"].alias("token"), t["size"].alias("size"), (-F.log10(_p_value(t))).alias("tests")))
+
+
+def _pairs(tokens: DataFrame) -> dict[str, int]:
+    """How often each pair of neighbouring symbols stands in the distinct tokens."""
+    pairs = F.transform(F.sequence(F.lit(1), F.char_length("token") - 1), lambda k: F.substring("token", k, F.lit(2)))
+    pairs = tokens.where(F.char_length("token") > 1).select("token").distinct().select(F.explode(pairs).alias("pair"))
+    return dict(pairs.groupBy("pair").count().toLocalIterator())
+
+
+def _pair_bits(seen: dict[str, int]) -> list[float]:
+    """Bits of information in each symbol of BASE64 after each other one, where pairs are as frequent as in `seen`."""
+    kinds = [kind for kind, size in enumerate(KIND_SIZES) for _ in range(size)]
+    each = [SYMBOL_WEIGHT + sum(seen.get(a + b, 0) for a in BASE64) for b in BASE64]
+    of_kind = [sum(n for n, k in zip(each, kinds, strict=True) if k == kind) for kind in range(len(KIND_SIZES))]
+    bits = []
+    for a, kind in zip(BASE64, kinds, strict=True):
+        total = FOLLOWING_WEIGHT + sum(seen.get(a + b, 0) for b in BASE64)
+        usual = [FOLLOWING_WEIGHT * FOLLOWING[kind][k] * n / of_kind[k] for n, k in zip(each, kinds, strict=True)]
+        bits += [-math.log2((seen.get(a + b, 0) + u) / total) for b, u in zip(BASE64, usual, strict=True)]
+    return bits
+
+
+def _placed(tokens: Column, bits: list[float]) -> Column:
+    """The tested tokens as start, end, band (length) and bin (p-value)."""
+    table = F.lit(np.array(bits))
+
+    def place(t: Column) -> Column:
+        codes = F.transform(F.split(t["token"], ""), lambda s: F.call_function("instr", F.lit(BASE64), s) - 1)
+        n = F.size(codes)
+        pairs = F.zip_with(F.slice(codes, 1, n - 1), F.slice(codes, 2, n - 1), lambda a, b: a * len(BASE64) + b)
+        # Two bits pay for the choice among four encodings.
+        more = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + F.get(table, p)) - (n - 1) * F.log2(t["size"]) - 2
+        evidence = F.greatest(t["tests"], more * (PAIR_EVIDENCE * math.log10(2))) - math.log10(2)
+        band = F.floor(F.log2(t["end"] - t["start"])).cast("int")
+        return F.struct(t["start"].alias("start"), t["end"].alias("end"), band.alias("band"), F.floor(BINS * F.greatest(evidence, F.lit(0.0))).cast("int").alias("bin"))
+
+    return F.transform(tokens, place)
 
 
 def _least_bins(tokens: DataFrame) -> dict[int, int]:
@@ -141,6 +194,8 @@ def scan_secrets(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = [c for c in (keep or docs.columns) if c != "secrets"]
     found = docs.select(*[F.col(f"`{c}`") for c in keep], text_or_empty().alias("_text")).withColumn("_known", _pattern_spans(F.col("_text")))
     found = written(found.withColumn("_tested", _tested(F.col("_text"), F.col("_known"))).drop("_text"), "secrets")
+    bits = _pair_bits(_pairs(found.select(F.explode("_tested.token").alias("token"))))
+    found = found.withColumn("_tested", _placed(F.col("_tested"), bits))
     least = _least_bins(found.select(F.explode("_tested").alias("t")).select("t.*"))
     chance = lambda t: F.coalesce(*[F.when(t["band"] == band, t["bin"] >= first) for band, first in least.items()], F.lit(False))
     random = _spans(F.filter("_tested", chance), "random")
