@@ -34,6 +34,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def document_key() -> Column:
+    """doc_id, or for rows without one a number from their text, which is higher than usual ids."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2) + F.lit(1 << 62))
+
+
 def text_slices(column: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of consecutive UTF-8 texts of about `most` bytes, each with the row it starts at."""
     first, size, texts = 0, 0, []

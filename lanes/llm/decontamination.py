@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanes.llm.common import checkpointed, text_or_empty, text_slices
+from lanes.llm.common import checkpointed, document_key, text_or_empty, text_slices
 from lanes.llm.shingles import ngrams, words
 
 SEED_WORDS = 3
@@ -127,5 +127,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of `docs` that hold no item; rows without doc_id always stay."""
-    return docs.join(contaminated(docs, items, least).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` that hold no item, with or without doc_id."""
+    keyed = docs.withColumn("_key", document_key())
+    found = contaminated(keyed.select(F.col("_key").alias("doc_id"), "text"), items, least)
+    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
