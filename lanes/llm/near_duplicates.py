@@ -26,7 +26,7 @@ from lanes.llm.components import connected_components, random_place
 from lanes.llm.shingles import mix, ngrams, shingle_sets
 
 PERMUTATIONS = 128
-ROWS = 6  # values of the signature in a band: 42 bands miss a pair at 0.75 with probability 0.0003, at 0.8 with 0.000003
+ROWS = 6  # values of the signature in a band: 42 bands miss a pair at 0.75 with probability 0.0003, at 0.8 with 0.000003, and more often for sets of a few shingles
 BLOCK = 2000  # rows of each side that are compared in one task
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
