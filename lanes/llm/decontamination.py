@@ -97,9 +97,8 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
 
     `items` has item_id and text. `score` is the aligned share of the item, at least `least`; `start` is the
     word at which the best passage begins. A copy is found if it keeps three consecutive words of the item
-    anywhere; items under three words are not searched, which
-    includes most items in scripts without spaces. Null texts count as empty, and repeated rows as one
-    document. Other columns are ignored.
+    anywhere; items under three words are not searched, which includes most items in scripts without spaces.
+    Null texts count as empty, and repeated rows as one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
