@@ -10,63 +10,59 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanes.config import DEFAULT_RULES, Rules
+from lanes.functions.num import rnd
 
 EARTH_RADIUS_KM = 6371.0
 ROAD_FACTOR = 1.25          # road distance over great-circle distance
 CENTRAL_HUB = "Millbrook"   # the network's central relay hub for long cross-hub routes
 LONG_ROUTE_KM = 2000.0
-# Standard journey time model for default targets: fixed handling hours, line-haul speed,
-# extra hours when a via hub is used, and the planning margin on top.
-HANDLING_HOURS = 36.0
-LINE_HAUL_KMPH = 40.0
+# Standard journey time behind the default targets: fixed handling hours, the run to the main hub, the
+# line haul, extra hours where a via hub is used, and the planning margin on top.
+HANDLING_HOURS = 40.0
+FEEDER_KMPH = 40.0
+LINE_HAUL_KMPH = 42.0
+LEAST_LINE_SHARE = 0.2      # of the route's distance, where source and destination share a hub
 VIA_EXTRA_HOURS = 6.0
 PLANNING_MARGIN = 1.1
 
 
-def road_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance (haversine, radius 6371 km) times the road factor."""
-    p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi, dlmb = p2 - p1, F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM * ROAD_FACTOR) * F.asin(F.sqrt(a))
+def road_km(a: Column, b: Column) -> Column:
+    """Road distance of two places (structs with latitude and longitude): great-circle distance times the road factor."""
+    p1, p2 = F.radians(a["latitude"]), F.radians(b["latitude"])
+    dphi, dlmb = p2 - p1, F.radians(b["longitude"]) - F.radians(a["longitude"])
+    h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM * ROAD_FACTOR) * F.asin(F.sqrt(h))
 
 
 def route_reference(cities: DataFrame) -> DataFrame:
-    """Every ordered pair of distinct cities with main hub, via, distance and default targets.
+    """Every ordered pair of distinct cities with main hub, via, distance, standard hours and default targets.
 
-    The city table is a small reference dimension; its ordered pairs are the route
-    universe by definition, so the pairing is a product of that dimension with itself.
+    The city table is a small reference dimension; its ordered pairs are the route universe by definition, so
+    the pairing is a product of that dimension with itself. Without the central hub, long routes go by the
+    destination's hub like others.
     """
-    c = cities.select("city", "latitude", "longitude", "is_hub")
-    hubs = c.filter(F.col("is_hub")).select(F.col("city").alias("hub"), F.col("latitude").alias("hlat"),
-                                            F.col("longitude").alias("hlon"))
-    near = (c.crossJoin(F.broadcast(hubs))
-             .withColumn("_km", road_km(F.col("latitude"), F.col("longitude"), F.col("hlat"), F.col("hlon")))
-             .groupBy("city").agg(F.min(F.struct("_km", "hub")).alias("_b"))
-             .select("city", F.col("_b.hub").alias("hub")))
-    s = c.join(near, "city").select(F.col("city").alias("source"), F.col("latitude").alias("slat"),
-                                    F.col("longitude").alias("slon"), F.col("hub").alias("main_hub"))
-    d = c.join(near, "city").select(F.col("city").alias("destination"), F.col("latitude").alias("dlat"),
-                                    F.col("longitude").alias("dlon"), F.col("hub").alias("dest_hub"))
-    pairs = s.crossJoin(F.broadcast(d)).filter(F.col("source") != F.col("destination"))
-    km = road_km(F.col("slat"), F.col("slon"), F.col("dlat"), F.col("dlon"))
-    pairs = pairs.withColumn("_km", km)
-    via = (F.when(F.col("main_hub") == F.col("dest_hub"), F.lit("Direct"))
-            .when((F.col("_km") > LONG_ROUTE_KM) & (F.col("main_hub") != CENTRAL_HUB)
-                  & (F.col("dest_hub") != CENTRAL_HUB), F.lit(CENTRAL_HUB))
-            .otherwise(F.col("dest_hub")))
-    dist = F.rint(F.col("_km") * 10) / 10
-    std_hours = F.lit(HANDLING_HOURS) + F.col("distance_km") / F.lit(LINE_HAUL_KMPH) + \
-        F.when(F.col("via") != "Direct", F.lit(VIA_EXTRA_HOURS)).otherwise(F.lit(0.0))
-    out = pairs.select("source", "destination", "main_hub", via.alias("via"), dist.alias("distance_km"))
-    out = out.withColumn("std_hours", F.rint(std_hours * 10) / 10)
-    return out.select(
-        "source", "destination", "main_hub", "via", "distance_km",
-        F.when(F.col("distance_km") < 600, 92.0).when(F.col("distance_km") < 1400, 90.0).otherwise(85.0)
-         .alias("target_service_pct"),
-        F.greatest(F.lit(1), F.ceil(F.col("std_hours") / 24.0 * PLANNING_MARGIN)).cast("int").alias("target_days"),
-        "std_hours",
-    )
+    c = cities.select("city", F.struct("latitude", "longitude").alias("place"), "is_hub")
+    hubs = c.filter("is_hub").select(F.col("city").alias("hub"), F.col("place").alias("hub_place"))
+    nearest = c.crossJoin(F.broadcast(hubs)).groupBy("city", "place").agg(
+        F.min(F.struct(road_km(F.col("place"), F.col("hub_place")).alias("km"), "hub", "hub_place")).alias("near"))
+    s, d = nearest.alias("s"), nearest.alias("d")
+    place, hub, hub_place = (lambda side, c=c: F.col(f"{side}.{c}") for c in ("place", "near.hub", "near.hub_place"))
+    central = F.broadcast(hubs.filter(F.col("hub") == CENTRAL_HUB).agg(F.first("hub_place").alias("central")))
+    pairs = s.crossJoin(F.broadcast(d)).crossJoin(central).filter(F.col("s.city") != F.col("d.city"))
+    km = road_km(place("s"), place("d"))
+    direct = hub("s") == hub("d")
+    relayed = (km > LONG_ROUTE_KM) & (hub("s") != CENTRAL_HUB) & (hub("d") != CENTRAL_HUB) & F.col("central").isNotNull()
+    via_place = F.when(relayed, F.col("central")).otherwise(hub_place("d"))
+    line = F.when(direct, F.greatest(road_km(hub_place("s"), place("d")), F.lit(LEAST_LINE_SHARE) * km)).otherwise(
+        road_km(hub_place("s"), via_place) + road_km(via_place, hub_place("d")) + road_km(hub_place("d"), place("d")))
+    hours = (F.lit(HANDLING_HOURS) + F.col("s.near.km") / FEEDER_KMPH + line / LINE_HAUL_KMPH
+             + F.when(direct, 0.0).otherwise(VIA_EXTRA_HOURS))
+    return pairs.select(
+        F.col("s.city").alias("source"), F.col("d.city").alias("destination"), hub("s").alias("main_hub"),
+        F.when(direct, "Direct").when(relayed, CENTRAL_HUB).otherwise(hub("d")).alias("via"),
+        rnd(km, 1).alias("distance_km"), rnd(hours, 1).alias("std_hours"),
+        F.when(km < 600, 92.0).when(km < 1400, 90.0).otherwise(85.0).alias("target_service_pct"),
+        F.greatest(F.lit(1), F.ceil(hours / 24.0 * PLANNING_MARGIN)).cast("int").alias("target_days"))
 
 
 def coerce_targets(df: DataFrame) -> DataFrame:

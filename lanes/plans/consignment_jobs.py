@@ -67,8 +67,8 @@ def targets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    ref = network.route_reference(read_network_cities(spark, data_dir))
-    return ref.select("source", "destination", "main_hub", "via", "distance_km", "target_service_pct", "target_days")
+    """Hub, via, distance, standard hours and default targets of every ordered pair of cities."""
+    return network.route_reference(read_network_cities(spark, data_dir))
 
 
 def targets_reset(spark: SparkSession, data_dir: str) -> DataFrame:

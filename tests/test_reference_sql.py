@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import rows_equal
+from compare import rows_equal
 from lanes.plans import consignment_jobs, shipment_jobs
 from lanes.plans.reference_sql import reference_sql
 
