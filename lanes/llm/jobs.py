@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanes.llm import decontamination, near_duplicates, packing, secrets, sharding, toxicity, url_rules, vector_search
+from lanes.llm import (byte_pairs, decontamination, filter_audit, near_duplicates, packing, secrets, sharding, source_audit, toxicity,
+                       url_rules, vector_search)
 from lanes.llm.common import text_or_empty
 
 TOXIC_FROM = 0.3
@@ -85,3 +86,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(_table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def rank_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they are decoded to."""
+    ids = _table(spark, data_dir, "documents").select("doc_id", byte_pairs.token_ids(F.col("text"), rank_file()).alias("ids"))
+    return ids.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded_bytes(F.col("ids"), rank_file()), 256).alias("decoded_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which."""
+    return source_audit.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in each order of applying them."""
+    return filter_audit.order_steps(filter_audit.failure_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
