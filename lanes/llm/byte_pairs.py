@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The characters that \s means there.
-_BLANK = r"[\t-\r \x85\xa0  -     　]"
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 SLICE = 1 << 16  # characters from which on a text is cut
 
 
