@@ -9,13 +9,12 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanes.functions.num import count_if, hours_between, rnd
+from lanes.functions.num import count_if, hours_between, pct, rnd
 from lanes.functions.topk import dense_rank_values, most_frequent
-from lanes.operators.enrich import actual_days_col, route_col
+from lanes.operators.enrich import actual_days_col, prepare, route_col
 from lanes.operators.summary import SUMMARY_COLUMNS, explode_dimensions, summarize, summarize_dimensions
 
 
-
 def place_dimensions() -> dict:
     return {"Source": F.col("source"), "Destination": F.col("destination"), "Via": F.col("via")}
 
@@ -260,3 +259,19 @@ def customer_ranking(prepared: DataFrame, min_volume: int = 30) -> DataFrame:
     s = summarize(prepared, ["consignor"]).filter(F.col("volume") >= min_volume)
     ranked = dense_rank_values(s, "variation_pct", "rank", ascending=True)
     return ranked.select("consignor", *SUMMARY_COLUMNS, F.col("rank").cast("int"))
+
+
+def service_change(older: DataFrame, older_asof: dt.datetime, newer: DataFrame, newer_asof: dt.datetime, targets: DataFrame) -> DataFrame:
+    """Service per route of two states of the consignments, each judged at its own time, and how many are newly delayed.
+
+    Both states are narrowed to one row per consignment before they meet. Routes are those of the newer state.
+    """
+    judged = lambda cons, asof: prepare(cons, targets, asof).select(
+        "lr_no", "source", "destination", (F.col("delayed") & F.col("booking_dt").isNotNull()).alias("delayed"))
+    before = judged(older, older_asof).select("lr_no", F.lit(1).alias("known"), F.col("delayed").alias("was_delayed"))
+    both = judged(newer, newer_asof).join(before, "lr_no", "left")
+    was = F.coalesce("was_delayed", F.lit(False))
+    sums = both.groupBy("source", "destination").agg(
+        F.count("known").alias("volume_before"), F.count(F.lit(1)).alias("volume_now"), F.count_if(was).alias("delayed_before"),
+        F.count_if("delayed").alias("delayed_now"), F.count_if(F.col("delayed") & ~was).alias("newly_delayed"))
+    return sums.select("*", *[pct(F.col(f"volume_{t}") - F.col(f"delayed_{t}"), F.col(f"volume_{t}")).alias(f"actual_pct_{t}") for t in ("before", "now")])
