@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lanes.config import DEFAULT_RULES, Rules
-from lanes.functions.num import rnd
+from lanes.functions.num import pct, rnd
 
 EARTH_RADIUS_KM = 6371.0
 ROAD_FACTOR = 1.25          # road distance over great-circle distance
@@ -65,28 +65,53 @@ def route_reference(cities: DataFrame) -> DataFrame:
         F.greatest(F.lit(1), F.ceil(hours / 24.0 * PLANNING_MARGIN)).cast("int").alias("target_days"))
 
 
-def coerce_targets(df: DataFrame) -> DataFrame:
-    """Target days at least 1; target percentage clipped to [0, 100]."""
+def coerce_targets(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Target days at least 1; target percentage clipped to [0, 100]. Columns in `keep` pass through."""
     return df.select(
-        "source", "destination",
+        "source", "destination", *(keep or []),
         F.greatest(F.lit(1), F.col("target_days")).cast("int").alias("target_days"),
         F.least(F.lit(100.0), F.greatest(F.lit(0.0), F.col("target_service_pct"))).cast("double")
          .alias("target_service_pct"),
     )
 
 
+def target_versions(targets: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of each route's target with the time it held: version, valid_from, valid_to and the target.
+
+    A route's row in `targets` is version 1, and each time at which it was edited begins the next: fields that the edit
+    sets replace the earlier ones. Of clashing edits at one time the higher values hold. Edits of routes not in the
+    table are ignored. All versions are coerced.
+    """
+    route = ["source", "destination"]
+    fields = ["target_days", "target_service_pct"]
+    edited = edits.join(targets.select(*route), route, "left_semi").groupBy(*route, F.col("edited_at").alias("valid_from")).agg(
+        *[F.max(c).alias(c) for c in fields])
+    every = targets.select(*route, F.lit(None).cast("timestamp_ntz").alias("valid_from"), *fields).unionByName(edited)
+    order = Window.partitionBy(*route).orderBy(F.col("valid_from").asc_nulls_first())
+    filled = every.select(*route, F.row_number().over(order).alias("version"), "valid_from", F.lead("valid_from").over(order).alias("valid_to"),
+                          *[F.last(c, ignorenulls=True).over(order).alias(c) for c in fields])
+    return coerce_targets(filled, ["version", "valid_from", "valid_to"])
+
+
 def upsert_targets(targets: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply edits in edited_at order: per route and field the latest non-NULL edit wins;
-    edits of routes not in the table are ignored; then coerce."""
-    latest = edits.groupBy("source", "destination").agg(
-        F.max_by("target_days", F.when(F.col("target_days").isNotNull(), F.col("edited_at"))).alias("_days"),
-        F.max_by("target_service_pct", F.when(F.col("target_service_pct").isNotNull(), F.col("edited_at")))
-         .alias("_pct"))
-    merged = targets.join(latest, ["source", "destination"], "left").select(
-        "source", "destination",
-        F.coalesce(F.col("_days"), F.col("target_days")).alias("target_days"),
-        F.coalesce(F.col("_pct"), F.col("target_service_pct")).alias("target_service_pct"))
-    return coerce_targets(merged)
+    """Targets with all edits applied: the last version of each route."""
+    return target_versions(targets, edits).filter("valid_to is null").drop("version", "valid_from", "valid_to")
+
+
+def version_service(versions: DataFrame, prepared: DataFrame) -> DataFrame:
+    """How the consignments booked under each target version did against it.
+
+    A consignment belongs to one version of its route, so the join does not multiply rows.
+    """
+    v, c = versions.alias("v"), prepared.select("source", "destination", "booking_dt", "actual_days").alias("c")
+    booked_under = ((F.col("v.source") == F.col("c.source")) & (F.col("v.destination") == F.col("c.destination"))
+                    & F.coalesce(F.col("v.valid_from") <= F.col("c.booking_dt"), F.col("v.valid_from").isNull())
+                    & F.coalesce(F.col("c.booking_dt") < F.col("v.valid_to"), F.col("v.valid_to").isNull()))
+    counts = c.join(v, booked_under).groupBy("v.source", "v.destination", "v.version").agg(
+        F.count(F.lit(1)).alias("booked"), F.count_if(F.col("actual_days") <= F.col("target_days")).alias("on_track"))
+    both = versions.join(counts, ["source", "destination", "version"], "left").fillna(0, ["booked", "on_track"])
+    return both.select("source", "destination", "version", "valid_from", "valid_to", "target_days", "target_service_pct", "booked", "on_track",
+                       pct(F.col("on_track"), F.col("booked")).alias("actual_pct"))
 
 
 def effective_rules(spark: SparkSession, stored: DataFrame, defaults: Rules = DEFAULT_RULES) -> DataFrame:

@@ -9,6 +9,7 @@ operator functions in ``lanes.operators`` take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from lanes.operators import (delay_reports, enrich, hub_reports, live_reports, n
                              service_reports, stages, suggest, validate)
 from lanes.operators.summary import summarize, summarize_overall
 from lanes.sources import store
+from lanes.sources.published import PublishedTable
 from lanes.sources.tables import (read_consignments, read_consignments_as_stored, read_network_cities, read_route_targets,
                                   read_service_rules, read_target_edits, route_targets_checked)
 
@@ -60,10 +62,51 @@ def route_stage_medians_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return stages.route_stage_medians_by_month(_cons(spark, data_dir))
 
 
+def _target_table(spark: SparkSession, data_dir: str) -> PublishedTable:
+    return PublishedTable(spark, f"target_history/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}")
+
+
+def save_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applies the target edits and saves every version of the targets, for reports on any time.
+
+    Without a route target table, the network's default targets are saved and edited instead.
+    """
+    try:
+        stored = read_route_targets(spark, data_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = targets_reset(spark, data_dir)
+    return _target_table(spark, data_dir).publish(network.target_versions(stored, read_target_edits(spark, data_dir)))
+
+
+def saved_targets(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """The targets saved last, as they stand after all edits or as they stood at a time."""
+    versions = _target_table(spark, data_dir).read(
+        "source string, destination string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, target_days int, target_service_pct double")
+    if versions is None:
+        raise LookupError(f"no targets are saved for {data_dir}")
+    held = F.col("valid_to").isNull()
+    if at is not None:
+        held = F.coalesce(F.col("valid_from") <= enrich.ntz(at), F.lit(True)) & (held | (F.col("valid_to") > enrich.ntz(at)))
+    return versions.filter(held).select("source", "destination", "target_days", "target_service_pct")
+
+
 def targets_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply target edits onto the route target table and save it as a new version."""
-    updated = network.upsert_targets(read_route_targets(spark, data_dir), read_target_edits(spark, data_dir))
-    return store.write_and_read(spark, updated, "route_targets")
+    save_targets(spark, data_dir)
+    return saved_targets(spark, data_dir)
+
+
+def target_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each route's target, and how the consignments booked under it did."""
+    return network.version_service(save_targets(spark, data_dir), _prepared(spark, data_dir))
+
+
+def service_under_saved_targets(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """Service per route under the targets saved last, or under those of a past time, and the stored rules."""
+    rules = network.rules_from_table(read_service_rules(spark, data_dir))
+    return summarize(enrich.prepare(_cons(spark, data_dir), saved_targets(spark, data_dir, at), ASOF, rules), ["source", "destination", "route"])
 
 
 def route_reference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,19 +122,9 @@ def targets_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_current_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Service per route under the edited route targets and the stored rules.
-
-    Without a route target table, the network's default targets are saved and edited instead.
-    """
-    try:
-        stored = read_route_targets(spark, data_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = targets_reset(spark, data_dir)
-    targets = network.upsert_targets(stored, read_target_edits(spark, data_dir))
-    rules = network.rules_from_table(read_service_rules(spark, data_dir))
-    return summarize(enrich.prepare(_cons(spark, data_dir), targets, ASOF, rules), ["source", "destination", "route"])
+    """Service per route under the edited route targets and the stored rules."""
+    save_targets(spark, data_dir)
+    return service_under_saved_targets(spark, data_dir)
 
 
 def route_target_proposal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import shutil
 
 import pytest
 
@@ -53,3 +55,20 @@ def test_long_routes_without_the_central_hub(spark):
     cities = spark.createDataFrame([("A", 0.0, 0.0, True), ("B", 30.0, 30.0, True)], "city string, latitude double, longitude double, is_hub boolean")
     rows = network.route_reference(cities).collect()
     assert [(r.source, r.via) for r in sorted(rows)] == [("A", "B"), ("B", "A")] and all(r.target_days > 1 for r in rows)
+
+
+def test_reports_read_the_targets_saved_before_them(spark, sf001, tmp_path):
+    """Two edits made up for the test; the report finds the saved versions without the tables they came from."""
+    data_dir = str(tmp_path)
+    with pytest.raises(LookupError):
+        consignment_jobs.saved_targets(spark, data_dir)
+    routes = [("A", "B", 4, 90.0), ("B", "A", 3, 85.0)]
+    spark.createDataFrame(routes, "source string, destination string, target_days int, target_service_pct double").write.parquet(f"{data_dir}/route_targets.parquet")
+    edits = [("A", "B", 0, None, dt.datetime(2026, 3, 1)), ("A", "B", None, 120.0, dt.datetime(2026, 5, 1)), ("A", "A", 9, 9.0, dt.datetime(2026, 5, 1))]
+    spark.createDataFrame(edits, "source string, destination string, target_days int, target_service_pct double, edited_at timestamp_ntz").write.parquet(f"{data_dir}/target_edits.parquet")
+    consignment_jobs.save_targets(spark, data_dir)
+    shutil.rmtree(tmp_path / "target_edits.parquet")
+    held = lambda at=None: {(r.source, r.target_days, r.target_service_pct) for r in consignment_jobs.saved_targets(spark, data_dir, at).collect()}
+    assert held() == {("A", 1, 100.0), ("B", 3, 85.0)}
+    assert held(dt.datetime(2026, 2, 28)) == {("A", 4, 90.0), ("B", 3, 85.0)}
+    assert held(dt.datetime(2026, 3, 1)) == {("A", 1, 90.0), ("B", 3, 85.0)}

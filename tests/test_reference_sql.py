@@ -9,7 +9,7 @@ from compare import rows_equal
 from lanes.plans import consignment_jobs, shipment_jobs
 from lanes.plans.reference_sql import reference_sql
 
-TABLES = ["consignments", "route_targets", "shipments", "milestone_events", "network_cities"]
+TABLES = ["consignments", "route_targets", "shipments", "milestone_events", "network_cities", "target_edits", "disruption_windows"]
 
 
 def _job(name):
