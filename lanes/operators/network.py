@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lanes.config import DEFAULT_RULES, Rules
 from lanes.functions.num import pct, rnd
+from lanes.functions.order import running_totals
 
 EARTH_RADIUS_KM = 6371.0
 ROAD_FACTOR = 1.25          # road distance over great-circle distance
@@ -141,14 +142,17 @@ FILTER_COLUMNS = ["source", "destination", "via", "business", "consignor", "cons
 
 
 def filter_options(prepared: DataFrame) -> DataFrame:
-    """Sorted distinct values offered by each filter, with their 1-based position."""
+    """Sorted distinct values offered by each filter, with their 1-based position.
+
+    There can be very many consignors and consignees, so their positions are counted by ranges of names.
+    """
     dims = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(None).cast("int").alias("num"))
                      for c in FILTER_COLUMNS]
                    + [F.struct(F.lit("target_days").alias("column_name"), F.col("target_days").cast("string").alias("value"),
                                F.col("target_days").cast("int").alias("num"))])
     vals = prepared.select(F.explode(dims).alias("d")).select("d.*").filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy(F.col("num").asc_nulls_last(), F.col("value"))
-    return vals.select("column_name", "value", F.row_number().over(w).cast("int").alias("position"))
+    placed = running_totals(vals, ["column_name"], [F.col("num").asc_nulls_last(), F.col("value")], {"position": F.lit(1)})
+    return placed.select("column_name", "value", F.col("position").cast("int"))
 
 
 def data_dictionary(df: DataFrame) -> DataFrame:

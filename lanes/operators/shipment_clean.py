@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanes.functions.num import count_if, rnd
+from lanes.functions.order import exact_medians
+from lanes.functions.topk import most_frequent
 
 # Lower-cased city spellings (including old aliases) and their canonical names.
 CITY_ALIASES = {
@@ -111,26 +113,11 @@ def canonical_labels() -> dict[str, Column]:
     }
 
 
-def fill_values(df: DataFrame) -> DataFrame:
-    """One row with the imputation value of each column: the median of a numeric one (NULL without
-    values) and the most frequent label of a categorical one ('Unknown' without values).
-
-    Values are first counted per (column, value) with map-side combining; the median then
-    runs over those counts (percentile with frequencies), so a hot value costs one counter.
-    """
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("c"), F.lit(None).cast("string").alias("s"), F.col(c).cast("double").alias("d"))
-          for c in MEDIAN_IMPUTED],
-        *[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("s"), F.lit(None).cast("double").alias("d"))
-          for c in MODE_IMPUTED])
-    long = df.select(F.explode(pairs).alias("p")).select("p.*").filter(F.col("s").isNotNull() | F.col("d").isNotNull())
-    counted = long.groupBy("c", "s", "d").agg(F.count(F.lit(1)).alias("n"))
-    per_col = counted.groupBy("c").agg(
-        F.percentile("d", 0.5, F.col("n")).alias("median"),
-        F.min(F.when(F.col("s").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("s").alias("v"))))["v"].alias("mode"))
-    return per_col.agg(
-        *[F.max(F.when(F.col("c") == c, F.col("median"))).alias(c) for c in MEDIAN_IMPUTED],
-        *[F.coalesce(F.max(F.when(F.col("c") == c, F.col("mode"))), F.lit("Unknown")).alias(c) for c in MODE_IMPUTED])
+def most_frequent_labels(df: DataFrame) -> DataFrame:
+    """One row with the most frequent label of each categorical column that is filled, 'Unknown' without labels."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v")) for c in MODE_IMPUTED]))
+    modes = most_frequent(df.select(pairs.alias("p")).select("p.*"), ["c"], F.col("v"), "mode")
+    return modes.agg(*[F.coalesce(F.max(F.when(F.col("c") == c, F.col("mode"))), F.lit("Unknown")).alias(c) for c in MODE_IMPUTED])
 
 
 def _in_range() -> dict:
@@ -151,11 +138,13 @@ def _derived_delivery() -> Column:
 
 def clean(raw: DataFrame) -> DataFrame:
     """Cleaned shipments, lazily: a report on a few columns reads only those, and the fill values are
-    computed (once, as a scalar subquery) only where a filled column is used."""
+    computed (once, as scalar subqueries) only where a filled column is used."""
     cols = raw.columns
     bounded = one_per_id(raw).withColumns(canonical_labels()).withColumns(_in_range())
-    fills = fill_values(bounded).select(F.struct("*")).scalar()
-    imputed = bounded.withColumns({c: F.coalesce(F.col(c), fills[c]) for c in MEDIAN_IMPUTED + MODE_IMPUTED})
+    medians = exact_medians(bounded, MEDIAN_IMPUTED).select(F.struct("*")).scalar()
+    modes = most_frequent_labels(bounded).select(F.struct("*")).scalar()
+    fills = {c: medians[c] for c in MEDIAN_IMPUTED} | {c: modes[c] for c in MODE_IMPUTED}
+    imputed = bounded.withColumns({c: F.coalesce(F.col(c), value) for c, value in fills.items()})
     dated = imputed.filter(_dated())
     fixed = dated.withColumn("actual_delivery_date", F.coalesce(F.col("actual_delivery_date"), _derived_delivery()))
     raw_delay = F.timestamp_diff("MICROSECOND", F.col("expected_delivery_date"), F.col("actual_delivery_date")) / F.lit(3.6e9)
