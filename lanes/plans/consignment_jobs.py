@@ -9,19 +9,18 @@ operator functions in ``lanes.operators`` take them as arguments.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanes.config import DEFAULT_RULES, SNAPSHOT
-from lanes.operators import (delay_reports, enrich, hub_reports, live_reports, network, period_reports,
+from lanes.operators import (delay_reports, disruptions, enrich, hub_reports, live_reports, network, period_reports, rolling,
                              service_reports, stages, suggest, validate)
 from lanes.operators.summary import summarize, summarize_overall
 from lanes.sources import store
-from lanes.sources.published import PublishedTable
-from lanes.sources.tables import (read_consignments, read_consignments_as_stored, read_network_cities, read_route_targets,
+from lanes.sources.published import published
+from lanes.sources.tables import (read_consignments, read_consignments_as_stored, read_disruption_windows, read_network_cities, read_route_targets,
                                   read_service_rules, read_target_edits, route_targets_checked)
 
 ASOF = SNAPSHOT
@@ -62,10 +61,6 @@ def route_stage_medians_by_month(spark: SparkSession, data_dir: str) -> DataFram
     return stages.route_stage_medians_by_month(_cons(spark, data_dir))
 
 
-def _target_table(spark: SparkSession, data_dir: str) -> PublishedTable:
-    return PublishedTable(spark, f"target_history/{hashlib.sha1(data_dir.encode()).hexdigest()[:16]}")
-
-
 def save_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies the target edits and saves every version of the targets, for reports on any time.
 
@@ -77,12 +72,12 @@ def save_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         stored = targets_reset(spark, data_dir)
-    return _target_table(spark, data_dir).publish(network.target_versions(stored, read_target_edits(spark, data_dir)))
+    return published(spark, "target_history", data_dir).publish(network.target_versions(stored, read_target_edits(spark, data_dir)))
 
 
 def saved_targets(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """The targets saved last, as they stand after all edits or as they stood at a time."""
-    versions = _target_table(spark, data_dir).read(
+    versions = published(spark, "target_history", data_dir).read(
         "source string, destination string, version int, valid_from timestamp_ntz, valid_to timestamp_ntz, target_days int, target_service_pct double")
     if versions is None:
         raise LookupError(f"no targets are saved for {data_dir}")
@@ -167,6 +162,27 @@ def route_stage_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         "source", "destination", *[f"s{k}_med" for k in range(1, 7)])
 
 
+def stage_norms_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual stage hours per route over the latest 13 weeks, week by week, from summaries saved for each booking day."""
+    cons = _cons(spark, data_dir)
+    saved = published(spark, "stage_summaries", data_dir).publish(rolling.stage_summaries(cons))
+    return rolling.weekly_stage_norms(saved, cons.agg(F.to_date(F.max("booking_dt"))).scalar())
+
+
+def stage_norms_between(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Usual stage hours per route of consignments booked from `first` to `last`, from the summaries saved last."""
+    saved = published(spark, "stage_summaries", data_dir).read(
+        "day date, source string, destination string, stage string, completed long, hours binary")
+    if saved is None:
+        raise LookupError(f"no stage summaries are saved for {data_dir}")
+    return rolling.stage_norms(saved.filter(F.col("day").between(enrich.date_lit(first), enrich.date_lit(last))))
+
+
+def journey_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consignments under way while a strike or monsoon held in their regions, and for how long."""
+    return disruptions.journey_disruptions(_cons(spark, data_dir), read_network_cities(spark, data_dir), read_disruption_windows(spark, data_dir), ASOF)
+
+
 def stage_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_reports.stage_delay_summary(_points(spark, data_dir))
 

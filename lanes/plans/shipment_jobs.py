@@ -9,11 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lanes.operators import rolling
 from lanes.operators import shipment_analysis as sa
 from lanes.operators import shipment_clean as sc
 from lanes.operators import shipment_insights as si
 from lanes.sources import store
+from lanes.sources.published import published
 from lanes.sources.tables import read_disruption_windows, read_shipments
 
 
@@ -110,6 +113,13 @@ def business_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.business_impact(cleaned(spark, data_dir))
 
 
+def customers_hit_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different customers with a delayed shipment in the past 30 days, day by day, from summaries saved for each day."""
+    ships = cleaned(spark, data_dir)
+    saved = published(spark, "customer_summaries", data_dir).publish(rolling.customer_summaries(ships))
+    return rolling.customers_hit(saved, saved.agg(F.max("day")).scalar())
+
+
 def hotspot_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.hotspot_warehouses(cleaned_columns(spark, data_dir, PERFORMANCE))
 
