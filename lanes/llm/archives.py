@@ -57,7 +57,8 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         start, position = position, position + len(line)
         if not line.strip():
             continue
-        values = line.rstrip(b"\r\n").split(b" ")
+        # Old archives hold URLs with blanks; all other fields have none.
+        values = line.rstrip(b"\r\n").rsplit(b" ", len(fields or FIELDS[b"2"]) - 1)
         block = stream.read(int(values[-1]))
         position += len(block)
         if fields is None:
@@ -122,8 +123,9 @@ def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """All records of the WARC files under `path`. Size and digest of a response are taken from its payload;
-    those of a revisit are the ones that its header declares for the full payload. Without `payloads` that column is null."""
+    """All records of the WARC files under `path`, of every type. Size and digest are taken from the payload; those of a
+    revisit are the ones that its header declares for the full payload, null where it declares none. Records about no
+    page, such as the one on the archive itself, have no URL. Without `payloads` that column is null."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
@@ -132,9 +134,11 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
                     for f, block in warc_records(content.as_py()):
                         http, payload = _split_http(block)
                         full = f["warc-type"] == "revisit"
-                        size = int(f["payload-length"]) if full else len(payload)
-                        digest = f["warc-payload-digest"].removeprefix("sha1:") if full else payload_digest(payload)
-                        yield f["warc-record-id"], f["warc-type"], f["warc-target-uri"], f["warc-date"], f.get("warc-refers-to"), http, size, digest, payload if payloads else None
+                        size = int(f["payload-length"]) if "payload-length" in f else None
+                        digest = f.get("warc-payload-digest", "").removeprefix("sha1:") or None
+                        if not full:
+                            size, digest = len(payload), payload_digest(payload)
+                        yield f["warc-record-id"], f["warc-type"], f.get("warc-target-uri"), f["warc-date"], f.get("warc-refers-to"), http, size, digest, payload if payloads else None
 
         yield from _in_batches(rows(), _schema(_WARC), lambda r: len(r[8] or b"") + 200)
 

@@ -39,6 +39,14 @@ def document_key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64(text_or_empty()), 2) + F.lit(1 << 62))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """`name`, with underscores before it if `docs` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_slices(column: pa.Array, most: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of consecutive UTF-8 texts of about `most` bytes, each with the row it starts at."""
     first, size, texts = 0, 0, []

@@ -1,7 +1,7 @@
 """Training passages that hold benchmark items, also edited or paraphrased copies of them.
 
-All word n-grams of the items seed the search: a passage around each place where one stands is joined with
-the items it belongs to. A Smith-Waterman alignment of words then scores how much of the item the passage
+All word n-grams of the items seed the search, and items shorter than these as a whole: a passage around each
+place where one stands is joined with the items it belongs to. In scripts without spaces characters are words. A Smith-Waterman alignment of words then scores how much of the item the passage
 holds, in order, with changed, added or missing words counted against it.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanes.llm.common import checkpointed, document_key, text_or_empty, text_slices
+from lanes.llm.common import checkpointed, document_key, free_name, text_or_empty, text_slices
 from lanes.llm.shingles import ngrams, words
 
 SEED_WORDS = 3
@@ -37,18 +37,22 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> float:
 
 
 def _seeds(items: DataFrame) -> DataFrame:
-    """(item_id, seed) for every distinct word n-gram of the items; items under three words have none."""
+    """(item_id, seed, size, words) for every distinct n-gram of the items, with its size and the item's length.
+
+    The seed of an item under three words is the whole item.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
                 w = words(texts, letters_only=True)
                 for k, (a, b) in enumerate(zip(w.offsets[:-1], w.offsets[1:], strict=True)):
-                    seeds = np.unique(ngrams(w.hashes[a:b], SEED_WORDS)).view(np.int64)
-                    ids = pa.array([batch["item_id"][first + k].as_py()] * len(seeds), pa.int64())
-                    yield pa.record_batch([ids, pa.array(seeds)], names=["item_id", "seed"])
+                    size = int(min(b - a, SEED_WORDS))
+                    seeds = np.unique(ngrams(w.hashes[a:b], size)).view(np.int64) if size else np.zeros(0, np.int64)
+                    about = [pa.array([v] * len(seeds), t) for v, t in [(batch["item_id"][first + k].as_py(), pa.int64()), (size, pa.int32()), (int(b - a), pa.int64())]]
+                    yield pa.record_batch([about[0], pa.array(seeds), *about[1:]], names=["item_id", "seed", "size", "words"])
 
-    return items.select("item_id", "text").mapInArrow(cut, "item_id long, seed long")
+    return items.select("item_id", "text").mapInArrow(cut, "item_id long, seed long, size int, words long")
 
 
 def _filter(seeds: DataFrame) -> np.ndarray:
@@ -64,17 +68,17 @@ def _may_be(places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
 
 
-def _passages(docs: DataFrame, places: np.ndarray, margin: int) -> DataFrame:
-    """Stretches of documents around possible seeds, with the seeds in them and `margin` words on both sides."""
+def _passages(docs: DataFrame, places: np.ndarray, size: int, margin: int) -> DataFrame:
+    """Stretches of documents around possible seeds of `size` words, with the seeds in them and `margin` words on both sides."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch["text"]):
                 w = words(texts, letters_only=True)
-                grams = ngrams(w.hashes, SEED_WORDS)
+                grams = ngrams(w.hashes, size)
                 at = np.flatnonzero(_may_be(places, grams))
                 text = np.searchsorted(w.offsets, at, side="right") - 1
-                inside = at + SEED_WORDS <= w.offsets[text + 1]
+                inside = at + size <= w.offsets[text + 1]
                 at, text = at[inside], text[inside]
                 # Long stretches end after `margin` words; the next one begins `margin` words earlier.
                 breaks = np.flatnonzero((np.diff(text) != 0) | (np.diff(at) > margin) | (np.diff((at - w.offsets[text]) // margin) != 0)) + 1
@@ -82,7 +86,7 @@ def _passages(docs: DataFrame, places: np.ndarray, margin: int) -> DataFrame:
                 for seeds, places_ in zip(np.split(at, breaks), np.split(text, breaks), strict=True):
                     if len(seeds):
                         a = max(w.offsets[places_[0]], seeds[0] - margin)
-                        b = min(w.offsets[places_[0] + 1], seeds[-1] + SEED_WORDS + margin)
+                        b = min(w.offsets[places_[0] + 1], seeds[-1] + size + margin)
                         known = np.unique(grams[seeds]).view(np.int64)
                         rows.append((batch["doc_id"][first + int(places_[0])].as_py(), int(a - w.offsets[places_[0]]), w.hashes[a:b].tobytes(), known))
                 ids, starts, passages, known = zip(*rows, strict=True) if rows else [()] * 4
@@ -97,16 +101,19 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
 
     `items` has item_id and text. `score` is the aligned share of the item, at least `least`; `start` is the
     word at which the best passage begins. A copy is found if it keeps three consecutive words of the item
-    anywhere; items under three words are not searched, which includes most items in scripts without spaces.
+    anywhere, and one of a shorter item if it is whole. An item without words is in no document.
     Null texts count as empty, and repeated rows as one document. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     items = items.select(F.col("item_id").cast("long"), text_or_empty().alias("text")).distinct()
     seeds = checkpointed(_seeds(items).distinct())
 
-    longest = items.agg(F.max(F.size(F.split("text", r"\s+")))).first()[0] or 1
-    passages = _passages(docs, _filter(seeds), margin=longest + longest // 4 + SEED_WORDS)
-    hits = passages.withColumn("seed", F.explode("seeds")).join(seeds, "seed")
+    # Items of one or two words are rare, so documents are mostly read for seeds of one size.
+    lengths = seeds.groupBy("size").agg(F.max("words").alias("longest")).collect()
+    passages = docs.sparkSession.createDataFrame([], "doc_id long, start long, passage binary, seeds array<long>")
+    for size, longest in sorted(map(tuple, lengths)):
+        passages = passages.unionByName(_passages(docs, _filter(seeds.where(F.col("size") == size)), size, margin=longest + longest // 4 + size))
+    hits = passages.withColumn("seed", F.explode("seeds")).join(seeds.select("item_id", "seed"), "seed")
     hits = hits.groupBy("doc_id", "start", "passage", "item_id").count()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,6 +135,7 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
 
 def without_contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of `docs` that hold no item, with or without doc_id."""
-    keyed = docs.withColumn("_key", document_key())
-    found = contaminated(keyed.select(F.col("_key").alias("doc_id"), "text"), items, least)
-    return keyed.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").select(docs.columns)
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, document_key())
+    found = contaminated(keyed.select(F.col(key).alias("doc_id"), "text"), items, least)
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanes.llm.common import checkpointed, document_key, text_slices, written
+from lanes.llm.common import checkpointed, document_key, free_name, text_slices, written
 from lanes.llm.components import connected_components, random_place
 from lanes.llm.shingles import mix, ngrams, shingle_sets
 
@@ -199,7 +199,8 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75)
     Rows that repeat a document, with equal doc_id and text, leave one row as well. Rows without doc_id are
     compared like all others; each text among them is a document.
     """
-    keyed = docs.withColumn("_key", document_key())
-    found = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), words, percent)
-    dropped = found.where("not kept").select(F.col("doc_id").alias("_key")).distinct()
-    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key", "text"]).select(docs.columns)
+    key = free_name(docs, "_key")
+    keyed = docs.withColumn(key, document_key())
+    found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), words, percent)
+    dropped = found.where("not kept").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(dropped, key, "left_anti").dropDuplicates([key, "text"]).select(docs.columns)

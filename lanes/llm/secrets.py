@@ -26,7 +26,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanes.llm.common import text_or_empty, written
+from lanes.llm.common import free_name, text_or_empty, written
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}+", "hex": "[0-9a-f]{24,}+"}
@@ -192,14 +192,14 @@ def scan_secrets(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     column `secrets` of the input is replaced.
     """
     keep = [c for c in (keep or docs.columns) if c != "secrets"]
-    found = docs.select(*[F.col(f"`{c}`") for c in keep], text_or_empty().alias("_text")).withColumn("_known", _pattern_spans(F.col("_text")))
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), text_or_empty().alias("_text")).withColumn("_known", _pattern_spans(F.col("_text")))
     found = written(found.withColumn("_tested", _tested(F.col("_text"), F.col("_known"))).drop("_text"), "secrets")
     bits = _pair_bits(_pairs(found.select(F.explode("_tested.token").alias("token"))))
     found = found.withColumn("_tested", _placed(F.col("_tested"), bits))
     least = _least_bins(found.select(F.explode("_tested").alias("t")).select("t.*"))
     chance = lambda t: F.coalesce(*[F.when(t["band"] == band, t["bin"] >= first) for band, first in least.items()], F.lit(False))
     random = _spans(F.filter("_tested", chance), "random")
-    return found.select(*[F.col(f"`{c}`") for c in keep], F.array_sort(F.concat("_known", random)).alias("secrets"))
+    return found.select("row.*", F.array_sort(F.concat("_known", random)).alias("secrets"))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
@@ -217,4 +217,6 @@ def redacted(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """All rows of `docs` with secrets in their texts replaced by a mark."""
-    return scan_secrets(docs).withColumn("text", redacted(F.col("text"), F.col("secrets"))).select(docs.columns)
+    other = free_name(docs, "secrets")
+    clean = scan_secrets(docs.withColumnRenamed("secrets", other)).withColumn("text", redacted(F.col("text"), F.col("secrets")))
+    return clean.select(*[F.col(other).alias(c) if c == "secrets" else F.col(f"`{c}`") for c in docs.columns])

@@ -15,6 +15,10 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LETTERS = _SPACE.copy()
 _LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = True
+# First two bytes of characters of scripts without spaces, all of three bytes: Thai and Lao, Myanmar, Khmer, Chinese and Japanese.
+_SPACELESS = np.zeros(1 << 16, bool)
+for _first, _last in ((0xE0B8, 0xE0BB), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE380, 0xE9BF)):
+    _SPACELESS[_first : _last + 1] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _BYTE_CODE = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER] * np.uint64(2) + np.uint64(1)
@@ -47,12 +51,24 @@ class Words:
 
 
 def words(texts: list[bytes], letters_only: bool = False) -> Words:
-    """Splits texts into words and hashes each of them; `letters_only` also parts words at ASCII punctuation."""
+    """Splits texts into words and hashes each of them.
+
+    `letters_only` also parts words at ASCII punctuation, and takes each character of scripts without spaces as a word.
+    """
     data = b" ".join(texts) + b" "
     raw = np.frombuffer(data, np.uint8)
     space = (_LETTERS if letters_only else _SPACE)[raw]
-    edge = np.flatnonzero(np.diff(space, prepend=True))
-    starts, ends = edge[::2], edge[1::2]
+    if letters_only:
+        starts = ~space & np.append(True, space[:-1])
+        lead = np.flatnonzero(_SPACELESS[raw.astype(np.uint16) << 8 | np.append(raw[1:], 0)])
+        starts[lead] = True
+        after = np.minimum(lead + 3, len(raw) - 1)
+        starts[after] |= ~space[after]
+        ends = np.flatnonzero(~space & np.append(starts[1:] | space[1:], True)) + 1
+        starts = np.flatnonzero(starts)
+    else:
+        edge = np.flatnonzero(np.diff(space, prepend=True))
+        starts, ends = edge[::2], edge[1::2]
     first = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)))
     offsets = np.searchsorted(starts, first)
     if not len(starts):

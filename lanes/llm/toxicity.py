@@ -18,53 +18,68 @@ from pyspark.sql import functions as F
 
 from lanes.llm.common import text_or_empty, text_slices
 
-SIZES = (3, 4, 5)  # characters of an n-gram, counted in UTF-8 bytes
-BUCKETS = 1 << 18
-LEAST_RATIO = 0.5  # log-count ratios nearer to 0 count as 0
-_LOWER = np.arange(256, dtype=np.uint32) + np.uint32(1)
-_LOWER[65:91] += np.uint32(32)
+SIZES = (3, 5, 7)  # characters of an n-gram
+BUCKET_BITS = 20
+BUCKETS = 1 << BUCKET_BITS
+SMOOTHING = 50.0   # texts that every n-gram is taken to stand in besides those counted, toxic ones at their usual share
+LEAST_RATIO = 0.5  # n-grams whose log-count ratio is nearer to 0 tell nothing and are left out
 
 
 def ngram_buckets(text: bytes) -> np.ndarray:
-    """Sorted distinct hash buckets of a text's n-grams; A-Z count as a-z, and blanks surround the text."""
-    codes = _LOWER[np.frombuffer(b" " + text + b" ", np.uint8)]
-    seen = np.zeros(BUCKETS, bool)
-    rolling = np.zeros(len(codes), np.uint32)
+    """Sorted distinct hash buckets of a text's n-grams, in lower case; blanks surround the text."""
+    codes = np.frombuffer(f" {text.decode('utf-8', 'replace').lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32) + np.uint32(1)
+    rolling, found = np.zeros(len(codes), np.uint32), []
+    seen = np.zeros(BUCKETS, bool) if len(codes) > BUCKETS >> 4 else None  # very long texts: no list of all n-grams
     for n in range(1, max(SIZES) + 1):
         rolling = rolling[: max(len(codes) - n + 1, 0)] * np.uint32(16777619) + codes[n - 1 :]
         if n in SIZES:
-            seen[((rolling + np.uint32(n)) * np.uint32(0x9E3779B1)) >> np.uint32(14)] = True
-    return np.flatnonzero(seen).astype(np.int32)
+            buckets = ((rolling + np.uint32(n)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
+            if seen is None:
+                found.append(buckets)
+            else:
+                seen[buckets] = True
+    return (np.unique(np.concatenate(found)) if seen is None else np.flatnonzero(seen)).astype(np.int32)
+
+
+def _scale(buckets: np.ndarray) -> float:
+    """Long texts hold more n-grams by chance, but a few toxic words must still count in them."""
+    return float(1 / np.log2(len(buckets) + 2))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weight of each bucket and the intercept; a text's sum is divided by the root of its bucket count."""
+    """Weight of each bucket and the intercept; a text's sum is divided by the logarithm of its bucket count."""
 
     weights: np.ndarray
     intercept: float
 
+    @property
+    def informed(self) -> bool:
+        """Whether it learnt from labels of both kinds; otherwise all texts score alike."""
+        return bool(self.weights.any())
+
     def scores(self, texts: list[bytes]) -> np.ndarray:
         sums = np.zeros(len(texts))
         for k, text in enumerate(texts):
             buckets = ngram_buckets(text)
-            sums[k] = self.weights[buckets].sum(dtype=np.float64) / np.sqrt(max(len(buckets), 1))
+            sums[k] = self.weights[buckets].sum(dtype=np.float64) * _scale(buckets)
         return 1 / (1 + np.exp(-np.clip(sums + self.intercept, -500, 500)))
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80, smoothing: float = 1.0) -> ToxicityModel:
+def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80) -> ToxicityModel:
     """Fits the classifier; with labels of one kind or none, every text gets the smoothed share of toxic labels."""
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
     intercept, weights = float(np.log(prior / (1 - prior))), np.zeros(BUCKETS)
     if toxic.min(initial=1) >= toxic.max(initial=0):
         return ToxicityModel(weights.astype(np.float32), intercept)
-    counts = np.full((2, BUCKETS), smoothing)
+    counts = np.zeros((2, BUCKETS))
     for buckets, kind in zip(features, toxic.astype(int), strict=True):
         counts[kind, buckets] += 1  # a text's buckets are distinct
-    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
-    scale = 1 / np.sqrt([max(len(f), 1) for f in features])
-    # N-grams that stand in both kinds of text alike scale to nearly nothing, and they are the most:
-    # leaving them out text by text keeps the joined arrays small.
+    # With the usual share of toxic texts added to both, an n-gram that hardly occurs has a ratio near 0.
+    usual = np.array([len(toxic) - toxic.sum(), toxic.sum()]) / len(toxic)
+    shares = (counts + SMOOTHING * usual[:, None]) / (usual * (len(toxic) + SMOOTHING))[:, None]
+    ratio = np.log(shares[1]) - np.log(shares[0])
+    scale = np.array([_scale(f) for f in features])
     telling = np.abs(ratio) >= LEAST_RATIO
     ratio = ratio * telling
     kept = [f[telling[f]] for f in features]

@@ -137,3 +137,19 @@ def test_url_rules_equal_brute_force(spark, odd):
         for r in found:
             assert (r.host, r.path, r.rule, r.verdict) == expected_verdict(r.url, rules)
     assert {r.verdict for r in url_rules.judge_urls(made, table.limit(0)).collect()} == {"allow"}
+
+
+def test_archives_as_other_tools_write_them(spark, tmp_path):
+    """A record about the archive itself, a revisit without its payload's length, and ARC URLs that hold blanks."""
+    about = b"software: made up for the test\r\n"
+    head = b"WARC/1.0\r\nWARC-Type: %s\r\nWARC-Record-ID: <urn:uuid:%d>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n"
+    records = [(b"warcinfo", 1, b"", len(about), about), (b"revisit", 2, b"WARC-Target-URI: http://a/\r\nWARC-Refers-To: <urn:uuid:0>\r\n", 0, b"")]
+    (tmp_path / "a.warc").write_bytes(b"".join(head % r for r in records))
+    rows = {r.record_type: r for r in archives.read_warc(spark, str(tmp_path / "a.warc")).collect()}
+    assert rows["warcinfo"].url is None and bytes(rows["warcinfo"].payload) == about
+    assert (rows["revisit"].url, rows["revisit"].payload_bytes, rows["revisit"].digest) == ("http://a/", None, None)
+    for version in (1, 2):
+        path = tmp_path / f"{version}.arc"
+        path.write_bytes(b"".join(arc_file(version, [(b"http://a/my file.html", b"20200101000000", b"text")])))
+        (row,) = archives.read_arc(spark, str(path)).collect()
+        assert (row.url, row.date, bytes(row.payload)) == ("http://a/my file.html", "20200101000000", b"text")
