@@ -13,8 +13,13 @@ from lanes.llm.common import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves out documents that the toxicity classifier rejects."""
+    """Leaves out documents that the toxicity classifier rejects.
+
+    Without labels of both kinds nothing can be learnt, and all documents stay.
+    """
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~jobs.held_out(F.col("doc_id"))))
+    if not model.informed:
+        return docs
     return docs.where(toxicity.toxicity(model, F.col("text")) < jobs.TOXIC_FROM)
 
 
