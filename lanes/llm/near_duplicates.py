@@ -27,7 +27,8 @@ from lanes.llm.shingles import mix, ngrams, shingle_sets
 
 PERMUTATIONS = 128
 ROWS = 6  # values of the signature in a band: 42 bands miss a pair at 0.75 with probability 0.0003, at 0.8 with 0.000003, and more often for sets of a few shingles
-BLOCK = 2000  # rows of each side that are compared in one task
+BLOCK = 2000  # rows of each side that are compared in one task, on average
+BLOCK_SHINGLES = 2_000_000  # and their shingles, which bound its memory where texts are long
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -101,7 +102,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = ([np.frombuffer(s.as_py(), np.uint64) for s in batch[c]] for c in ("sa", "sb"))
+            left, right = ([np.frombuffer(s.as_buffer(), np.uint64) for s in batch[c]] for c in ("sa", "sb"))
             kept = pa.array([_linked(x, y, percent) for x, y in zip(left, right, strict=True)], pa.bool_())
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(kept)
 
@@ -113,11 +114,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Components that are linked by a row of `apart` and any row of its bucket, compared block by block.
 
-    Both have bucket, node and component. A bucket of any size is dealt out as a grid of blocks.
+    Both have bucket, node, component and n_shingles. A bucket of any size is dealt out as a grid of blocks.
     """
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias(name))
+        parts = F.greatest(F.count("*") / F.lit(BLOCK), F.sum("n_shingles") / F.lit(BLOCK_SHINGLES))
+        return rows.groupBy("bucket").agg(F.ceil(parts).cast("int").alias(name))
 
     def spot(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
@@ -164,15 +166,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     """
     sketches = written(_sketches(docs, words), "sketches")
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy("digest", "digest2")
-    classes = written(classes.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "classes")
-    rows = classes.select("node", F.explode("bands").alias("bucket"))
+    classes = written(classes.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")), "classes")
+    rows = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min(random_place("node"))["to"].alias("head"), F.count("*").alias("n")).where("n > 1")
     near = checkpointed(rows.join(shared.select("bucket", "head"), "bucket"))
     sets = written(_sets(docs, near.select("node").distinct(), words), "shingle_sets")
 
     links = checkpointed(_confirmed(near.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, percent))
     components = connected_components(links)
-    placed = near.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    placed = near.join(components, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     largest = placed.groupBy("bucket", "component").count().groupBy("bucket")
     largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     mixed = checkpointed(placed.join(largest, "bucket"))

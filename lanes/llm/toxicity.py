@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 8192) -> Toxici
         toxic, grams = [], []
         for batch in batches:
             toxic += batch["toxic"].to_pylist()
-            grams += [np.frombuffer(g.as_py(), np.int32) for g in batch["grams"]]
+            grams += [np.frombuffer(g.as_buffer(), np.int32) for g in batch["grams"]]  # no copies
         model = fit(grams, np.array(toxic, float))
         yield pa.record_batch([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.intercept])], names=["weights", "intercept"])
 
