@@ -67,7 +67,7 @@ class ToxicityModel:
 
 
 def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80) -> ToxicityModel:
-    """Fits the classifier; with labels of one kind or none, every text gets the smoothed share of toxic labels."""
+    """Fits the classifier and leaves only telling n-grams in `features`; with labels of one kind or none, every text gets the smoothed share of toxic labels."""
     prior = (toxic.sum() + 0.5) / (len(toxic) + 1)
     intercept, weights = float(np.log(prior / (1 - prior))), np.zeros(BUCKETS)
     if toxic.min(initial=1) >= toxic.max(initial=0):
@@ -82,7 +82,9 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 80) -> Toxic
     scale = np.array([_scale(f) for f in features])
     telling = np.abs(ratio) >= LEAST_RATIO
     ratio = ratio * telling
-    kept = [f[telling[f]] for f in features]
+    for k, f in enumerate(features):
+        features[k] = f[telling[f]]  # in place, which sets the others free
+    kept = features
     row, buckets = np.repeat(np.arange(len(kept)), [len(f) for f in kept]), np.concatenate(kept)
     moment, power = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     for step in range(1, steps + 1):  # Adam on the mean log loss
