@@ -117,9 +117,9 @@ def test_refresh_adds_fills_and_corrects(spark):
         blank | {"lr_no": "B", "booking_dt": T(2026, 1, 1), "collection_dt": T(2026, 1, 2), "source": "X"},
     ], CONSIGNMENT_SCHEMA)
     facts = spark.createDataFrame([
-        ("A", "Delivery", T(2026, 1, 5), T(2026, 1, 6), None, "Y", None, None, None, None, 0),
-        ("B", "Collection", T(2026, 1, 1), T(2026, 1, 2), None, "X", None, None, None, None, 0),
-        ("C", "Collection", T(2026, 1, 3), T(2026, 1, 3), None, "Z", None, None, None, 7.0, 0),
+        ("A", "Delivery", None, T(2026, 1, 6), None, "Y", None, None, None, None),
+        ("B", "Collection", None, T(2026, 1, 2), None, "X", None, None, None, None),
+        ("C", "Collection", None, T(2026, 1, 3), None, "Z", None, None, None, 7.0),
     ], feed.FACT_SCHEMA)
     once = feed.refreshed(older, facts)
     found = {r.lr_no: r for r in once.collect()}
