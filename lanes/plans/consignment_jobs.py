@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanes.config import DEFAULT_RULES, SNAPSHOT
-from lanes.operators import (delay_reports, disruptions, enrich, hub_reports, live_reports, network, period_reports, rolling,
+from lanes.operators import (delay_reports, disruptions, enrich, hub_paths, hub_reports, live_reports, network, period_reports, rolling,
                              service_reports, stages, suggest, validate)
+from lanes.operators import delivery_forecast as forecast
 from lanes.operators.summary import summarize, summarize_overall
 from lanes.sources import store
 from lanes.sources.published import published
@@ -147,6 +148,16 @@ def prepare_consignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*enrich.PREPARED_COLUMNS)
 
 
+def faster_hub_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each route, the path through the hubs that would be fastest by observed times, against today's."""
+    return hub_paths.faster_hub_paths(_cons(spark, data_dir))
+
+
+def delivery_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each open consignment will probably be delivered, and how late."""
+    return forecast.delivery_forecast(_prepared(spark, data_dir), ASOF)
+
+
 # ---- journey stages ------------------------------------------------------------------
 
 def stage_delay_points(spark: SparkSession, data_dir: str) -> DataFrame:
