@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanes.sources import store
 
-DIGIT_BITS = 6  # of a median that are found at once
+DIGIT_BITS = 5  # of a median that are found at once
 
 
 def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10_000) -> DataFrame:

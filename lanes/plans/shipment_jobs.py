@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanes.operators import rolling
+from lanes.config import SNAPSHOT
+from lanes.operators import delay_forecast, rolling
 from lanes.operators import shipment_analysis as sa
 from lanes.operators import shipment_clean as sc
 from lanes.operators import shipment_insights as si
@@ -120,6 +121,12 @@ def customers_hit_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.customers_hit(saved, saved.agg(F.max("day")).scalar())
 
 
+def delay_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of delayed shipments forecast for four weeks, on each Sunday of the third quarter, beside the true share."""
+    ships = cleaned(spark, data_dir).select("order_date", "expected_delivery_date", "origin_region", "delay_flag")
+    return delay_forecast.delay_rate_forecast(ships, dt.date(2026, 6, 28), dt.date(2026, 9, 27), SNAPSHOT.date())
+
+
 def hotspot_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sa.hotspot_warehouses(cleaned_columns(spark, data_dir, PERFORMANCE))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lanes.functions.order import exact_medians, running_totals
+from lanes.functions.order import exact_medians, medians_above, running_totals
 from lanes.operators.risk import grouped_auc
 
 
@@ -36,6 +36,16 @@ def test_running_totals_over_several_ranges(spark):
     assert sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_medians_above_equal_those_of_sorted_values(spark):
+    draw = np.random.default_rng(5)
+    # One key holds most rows; its values need three passes.
+    rows = [("most" if k % 8 else "few", int(draw.integers(0, 40)), int(draw.integers(-9000, 9000))) for k in range(900)] + [("most", 39, 9000)] * 3
+    asked = [(key, by) for key in ("most", "few", "none") for by in (-1, 0, 17, 38, 39)] + [("most", 17)]
+    got = medians_above(spark.createDataFrame(rows, "key string, by long, value long"), spark.createDataFrame(asked, "key string, by long"), ["key"], "by", "value")
+    above = {(key, by): [v for k, b, v in rows if k == key and b > by] for key, by in asked}
+    assert sorted(map(tuple, got.collect())) == sorted((*k, len(v), statistics.median(v)) for k, v in above.items() if v)
+
+
 def test_auc_counts_ties_as_half(spark):
     draw = np.random.default_rng(3)
     rows = [("many", float(s) / 50 + 1e-9 * (s % 2), int(draw.random() < s / 60)) for s in draw.integers(0, 50, 400).tolist()]
