@@ -4,8 +4,8 @@ Vectors get one more component that makes their lengths equal, so the largest in
 smallest distance, and are then rotated at random, so that any first d of their D dimensions are a fair
 sample of the distance. They lie in lists around k-means centres. Within each probed list the distances to
 a query are summed over column blocks; after each block a hypothesis test drops the candidates whose
-partial distance says that they are farther than the neighbours already known. The first list of a query
-gives those; all others are scanned with that bound.
+partial distance says that they are farther than the neighbours already known. Lists are scanned in slices,
+each with the neighbours found in those before it; the first list of a query gives the bound for all others.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ COLUMNS = 16  # dimensions in a column block
 DOUBT = 2.1  # standard errors by which a partial distance must exceed the bound
 SAMPLE_ROWS = 16_384  # vectors from which the lists are learnt
 LIST_ROWS = 2_048  # aimed at; lists are dealt out in blocks of this size
+SLICE_ROWS = 256  # candidates of a block after which its bounds are tightened
+PAIR_VALUES = 1 << 21  # components of vector pairs that are multiplied at once
 QUERY_ROWS = 1_024  # queries that are compared with a block at once
 _HITS = "array<struct<nearness:double,vec_id:long>>"
 
@@ -93,6 +95,37 @@ def scan(stored: np.ndarray, asked: np.ndarray, bounds: np.ndarray) -> tuple[np.
     return left, right
 
 
+def inner_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Of the vectors `left[rows]` and `right[others]`, pair by pair, without a copy of all of them."""
+    step = max(1, PAIR_VALUES // left.shape[1])
+    parts = [np.einsum("ij,ij->i", left[rows[k : k + step]], right[others[k : k + step]]) for k in range(0, len(rows), step)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
+def search_block(index: Index, vectors: np.ndarray, queries: np.ndarray, known: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `most` vectors nearest to each query, with ties at the last place: (query, vector, inner product), best first.
+
+    `known` has an inner product for each query that those found must reach. It rises with every slice.
+    """
+    stored, asked, known = index.stored(vectors), index.asked(queries), known.copy()
+    scale = 2 * index.length / np.sqrt((queries**2).sum(1))
+    left, right, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for first in range(0, len(vectors), SLICE_ROWS):
+        # A known inner product as a squared distance between the lengthened vectors.
+        bounds = np.maximum(2 * index.length**2 - scale * known, 0) + 1e-9 * index.length**2
+        query, place = scan(stored[first : first + SLICE_ROWS], asked, bounds)
+        place = place + first
+        left, right, scores = np.append(left, query), np.append(right, place), np.append(scores, inner_products(queries, vectors, query, place))
+        order = np.lexsort((right, -scores, left))
+        left, right, scores = left[order], right[order], scores[order]
+        starts = np.searchsorted(left, np.arange(len(queries) + 1))
+        full = np.flatnonzero(np.diff(starts) >= most)
+        known[full] = np.maximum(known[full], scores[starts[full] + most - 1])
+        kept = scores >= known[left]
+        left, right, scores = left[kept], right[kept], scores[kept]
+    return left, right, scores
+
+
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
@@ -159,18 +192,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, neighbours: int = 2
         found, nodes = [], []
         if candidates.num_rows and wanted.num_rows:
             x, q, ids = _matrix(candidates["vector"]), _matrix(wanted["vector"]), candidates["ids"].to_pylist()
-            # A known inner product as a squared distance between the lengthened vectors.
-            bounds = 2 * index.length**2 - 2 * index.length / np.sqrt((q**2).sum(1)) * wanted["bound"].to_numpy()
-            left, right = scan(index.stored(x), index.asked(q), np.maximum(bounds, 0) + 1e-9 * index.length**2)
-            scores = np.einsum("ij,ij->i", q[left], x[right])
-            order = np.lexsort((right, -scores, left))
-            left, right, scores = left[order], right[order], scores[order]
+            left, right, scores = search_block(index, x, q, wanted["bound"].to_numpy(), most)
             starts = np.searchsorted(left, np.arange(len(q) + 1))
             for k, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
                 if a < b:
-                    last = scores[min(b, a + most) - 1]
-                    top = a + np.flatnonzero(scores[a:b] >= last)
-                    hits = sorted((-float(scores[p]), i) for p in top for i in ids[right[p]])[:most]
+                    hits = sorted((-float(scores[p]), i) for p in range(a, b) for i in ids[right[p]])[:most]
                     found.append([{"nearness": s, "vec_id": i} for s, i in hits])
                     nodes.append(wanted["node"][k].as_py())
         hit = pa.list_(pa.struct([("nearness", pa.float64()), ("vec_id", pa.int64())]))

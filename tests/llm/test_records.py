@@ -53,6 +53,20 @@ def test_neighbours_recall_with_many_lists(spark, monkeypatch):
     assert np.mean(shares) >= 0.9
 
 
+def test_partial_distances_decide_within_the_first_list(monkeypatch):
+    random = np.random.default_rng(8)
+    x = random.normal(size=(2048, 64)) * np.exp(-np.arange(64) / 20)
+    queries, length = x[:100], float(np.sqrt((x**2).sum(1).max()))
+    index, passed = vector_search.learn_index(x, length, len(x), 20), []
+    scan = vector_search.scan
+    monkeypatch.setattr(vector_search, "scan", lambda *a: passed.append(scan(*a)) or passed[-1])
+    query, vector, score = vector_search.search_block(index, x, queries, np.full(100, -np.inf), 20)
+    assert len(passed[0][0]) == 100 * vector_search.SLICE_ROWS and sum(len(q) for q, _ in passed[1:]) < 100 * len(x) / 5
+    exact = queries @ x.T
+    found = sum(len(set(vector[query == k]) & set(np.argsort(-exact[k])[:20])) for k in range(100))
+    assert found / 2000 >= 0.9 and np.allclose(score, exact[query, vector])
+
+
 def test_neighbours_of_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 0.0]) for i in range(40)] + [(100, [0.0, 1.0]), (101, None), (102, [0.0, 0.0]), (103, [nan, 1.0]), (104, [inf, 1.0]), (105, [None, 1.0]), (106, [1.0]), (None, [1.0, 1.0]), (0, [1.0, 0.0])]
