@@ -1,11 +1,12 @@
 """Best-fit packing of tokenized documents into training sequences of a fixed length.
 
-Documents are cut into pieces of at most one sequence. Pieces are then placed from the longest to the
-shortest, each into the fullest open sequence that still holds it. Pieces of one length are
-interchangeable, so a step moves all of them at once: the sequences ordered by gap, the successor of
-the length among the gaps claimed, pieces and gaps of a size matched by rank, the gaps updated, and the
-next length follows. Steps work on the number of pieces of each length, so their size is bounded by the
-sequence length; ranking the pieces and looking up their places runs on all of them in parallel.
+Documents longer than a sequence are cut into pieces that fill one each, after a first piece with the
+rest. Pieces are then placed from the longest to the shortest, each into the fullest open sequence that
+still holds it. Pieces of one length are interchangeable, so a step moves all of them at once: the
+sequences ordered by gap, the successor of the length among the gaps claimed, pieces and gaps of a size
+matched by rank, the gaps updated, and the next length follows. Steps work on the number of pieces of
+each length, so their size is bounded by the sequence length; ranking the pieces and looking up their
+places runs on all of them in parallel.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary, task int
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
-    """Token ids of each document, with `end_id` at the end, in pieces of at most `capacity`.
+    """Token ids of each document, with `end_id` at the end, in pieces of `capacity`, of which the first may be shorter.
 
     `ids` holds little-endian unsigned 32-bit values. `task` and `nth` number the pieces of a length
     within the task that made them. A null text counts as empty and gives one piece with `end_id` alone.
@@ -41,8 +42,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
             rows, size = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = encode(text.as_py() or "") + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
+                # All pieces but the first are full.
+                for piece, stop in enumerate(range((len(ids) - 4) % (4 * capacity) + 4, len(ids) + 1, 4 * capacity)):
+                    at = max(stop - 4 * capacity, 0)
+                    part = ids[at:stop]
                     length = len(part) // 4
                     rows.append((doc_id.as_py(), piece, at // 4, length, part, task, int(seen[length])))
                     seen[length] += 1
