@@ -29,6 +29,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """`df` as a side of a join that sorts both sides by key.
+
+    For tables that grow with the corpus: judged by the size of compressed files or narrow rows, Spark takes some
+    of them for small and gathers them on the driver, where they need many times that size.
+    """
+    return df.hint("merge")
+
+
 def text_or_empty(name: str = "text") -> Column:
     """The column as text, with nulls as empty texts."""
     return F.coalesce(F.col(name).cast("string"), F.lit(""))

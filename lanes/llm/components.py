@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanes.llm.common import checkpointed
+from lanes.llm.common import by_key, checkpointed
 
 
 def random_place(node: str, turn: int = 1) -> Column:
@@ -29,8 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         hooks = both.groupBy("a").agg(F.min(random_place("b", turn)).alias("first"))
         hooks = checkpointed(hooks.select(F.col("a").alias("old"), F.least("first", random_place("a", turn))["to"].alias("new")))
-        members = members.join(hooks, F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
-        links = links.join(hooks.select(F.col("old").alias("a"), F.col("new").alias("a2")), "a")
-        links = links.join(hooks.select(F.col("old").alias("b"), F.col("new").alias("b2")), "b")
+        members = members.join(by_key(hooks), F.col("component") == F.col("old"), "left").select("node", F.coalesce("new", "component").alias("component"))
+        links = links.join(by_key(hooks.select(F.col("old").alias("a"), F.col("new").alias("a2"))), "a")
+        links = links.join(by_key(hooks.select(F.col("old").alias("b"), F.col("new").alias("b2"))), "b")
         links = checkpointed(links.select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b")).where("a != b").distinct())
     return checkpointed(members)

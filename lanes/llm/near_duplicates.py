@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanes.llm.common import checkpointed, document_key, free_name, text_slices, written
+from lanes.llm.common import by_key, checkpointed, document_key, free_name, text_slices, written
 from lanes.llm.components import connected_components, random_place
 from lanes.llm.shingles import mix, ngrams, shingle_sets
 
@@ -85,7 +85,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
                 shingles = [sets[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 yield pa.record_batch([batch["node"][first : first + len(texts)], pa.array(shingles, pa.binary())], names=["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(nodes, "node")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).join(by_key(nodes), "node")
     found = texts.mapInArrow(full, "node long, shingles binary")
     return found.groupBy("node").agg(F.max("shingles").alias("shingles"))  # one of an id that is repeated
 
@@ -106,8 +106,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             kept = pa.array([_linked(x, y, percent) for x, y in zip(left, right, strict=True)], pa.bool_())
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(kept)
 
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-    with_both = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
+    with_a = pairs.join(by_key(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))), "a")
+    with_both = with_a.join(by_key(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))), "b")
     return with_both.select("a", "b", "sa", "sb").mapInArrow(confirm, "a long, b long")
 
 
@@ -127,11 +127,11 @@ def _links_in_blocks(apart: DataFrame, members: DataFrame, sets: DataFrame, perc
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    grid = blocks(apart, "across").join(blocks(members, "down"), "bucket")
-    left = apart.join(grid, "bucket").withColumn("x", spot("across")).withColumn("y", every("down")).withColumn("side", F.lit(0))
-    right = members.join(grid, "bucket").withColumn("y", spot("down")).withColumn("x", every("across")).withColumn("side", F.lit(1))
+    grid = blocks(apart, "across").join(by_key(blocks(members, "down")), "bucket")
+    left = apart.join(by_key(grid), "bucket").withColumn("x", spot("across")).withColumn("y", every("down")).withColumn("side", F.lit(0))
+    right = members.join(by_key(grid), "bucket").withColumn("y", spot("down")).withColumn("x", every("across")).withColumn("side", F.lit(1))
     columns = ["bucket", "x", "y", "side", "node", "component"]
-    dealt = left.select(columns).unionByName(right.select(columns)).join(sets, "node")
+    dealt = left.select(columns).unionByName(right.select(columns)).join(by_key(sets), "node")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["side", "node"])
@@ -169,28 +169,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     classes = written(classes.agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("n_shingles").alias("n_shingles")), "classes")
     rows = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min(random_place("node"))["to"].alias("head"), F.count("*").alias("n")).where("n > 1")
-    near = checkpointed(rows.join(shared.select("bucket", "head"), "bucket"))
+    near = checkpointed(rows.join(by_key(shared.select("bucket", "head")), "bucket"))
     sets = written(_sets(docs, near.select("node").distinct(), words), "shingle_sets")
 
     links = checkpointed(_confirmed(near.where("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, percent))
     components = connected_components(links)
-    placed = near.join(components, "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    placed = near.join(by_key(components), "node", "left").select("bucket", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     largest = placed.groupBy("bucket", "component").count().groupBy("bucket")
     largest = largest.agg(F.max(F.struct("count", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = checkpointed(placed.join(largest, "bucket"))
+    mixed = checkpointed(placed.join(by_key(largest), "bucket"))
     more = _links_in_blocks(mixed.where("component != main"), mixed, sets, percent)
     # Every node of a bucket takes its component; links found later join whole components.
     joined = connected_components(more)
-    components = near.select("node").distinct().join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    components = components.join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+    components = near.select("node").distinct().join(by_key(components), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    components = components.join(by_key(joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))), "component", "left")
     components = components.select("node", F.coalesce("whole", "component").alias("component"))
 
     # A class of equal sets is a component of its own unless links reach it.
-    classes = classes.select("digest", "digest2", "node").join(components, "node", "left")
+    classes = classes.select("digest", "digest2", "node").join(by_key(components), "node", "left")
     classes = checkpointed(classes.withColumn("component", F.coalesce("component", "node")))
     named = classes.groupBy("component").agg(F.min("node").alias("component_id"))
-    named = classes.join(named, "component").select("digest", "digest2", "component_id")
-    found = sketches.select("doc_id", "n_shingles", "digest", "digest2").join(named, ["digest", "digest2"], "left")
+    named = classes.join(by_key(named), "component").select("digest", "digest2", "component_id")
+    found = sketches.select("doc_id", "n_shingles", "digest", "digest2").join(by_key(named), ["digest", "digest2"], "left")
     found = found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
