@@ -205,4 +205,4 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75)
     keyed = docs.withColumn(key, document_key())
     found = near_duplicates(keyed.select(F.col(key).alias("doc_id"), "text"), words, percent)
     dropped = found.where("not kept").select(F.col("doc_id").alias(key)).distinct()
-    return keyed.join(dropped, key, "left_anti").dropDuplicates([key, "text"]).select(docs.columns)
+    return keyed.join(by_key(dropped), key, "left_anti").dropDuplicates([key, "text"]).select(docs.columns)
